@@ -1,0 +1,20 @@
+"""Joins whose broadcast side has a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a side may have to be broadcast to every task.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``small`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    The size is counted (one bounded job over ``small``), not guessed. Above
+    the limit the frame is returned as it is and Spark shuffles both sides,
+    with adaptive execution free to broadcast at run time.
+    """
+    n = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if n <= max_rows else small
