@@ -385,3 +385,19 @@ def batch_views_refresh(spark, data_dir):
     result = jobs.batch_views_refresh(_logs(spark, data_dir), run_folder(spark, "batch_views"))
     return jobs.view_counts(spark, result)
 
+
+
+# Label model.
+
+
+def threat_label_model(spark, data_dir):
+    """Predicted labels for log rows without a trusted label.
+
+    The model is fitted on the rows whose label is exactly benign,
+    suspicious or malicious and applied to all the others.
+    """
+    from threatscope.operators import label_model
+
+    logs = _logs(spark, data_dir)
+    model = label_model.train_threat_label_model(logs)
+    return label_model.predict_threat_labels(model, label_model.untrusted_rows(logs))
