@@ -19,7 +19,6 @@ from threatscope.plans import jobs
 from threatscope.session import run_folder
 from threatscope.sources import csv_lines, tables
 from threatscope.sources.partitioned import ingest_partitioned, read_partitions
-from threatscope.sources.raw_files import read_logs_inferred as read_inferred_files
 from threatscope.sources.schema import CLASSIFIED_COLUMNS
 from threatscope.sources.views import read_view, read_with_fallback as read_first, view_row_count, write_view
 from threatscope.sources.views import write_with_fallback as write_first
@@ -327,11 +326,6 @@ def validate_csv_lines(spark, data_dir):
     return ok.unionByName(read_view(spark, bad).select("file_path", "line_no", "status"))
 
 
-def read_logs_inferred(spark, data_dir_files):
-    """Raw CSV files (a folder of ``.csv`` files) read with inferred types."""
-    return read_inferred_files(spark, data_dir_files)
-
-
 # Batch jobs.
 
 
