@@ -59,39 +59,73 @@ TOOL_NAMES = (
 )
 
 
+# Lower-case keywords that every SQL-injection match contains at least one of.
+SQLI_KEYWORDS = ("'", "union", "drop", "insert", "select", "--", "xp_cmdshell", "information_schema")
+
+# Lower-case keywords that every cross-site-scripting match contains at least one of.
+XSS_KEYWORDS = ("<script", "javascript:", "onload=", "onerror=", "onclick=", "onmouseover=", "<img", "alert", "document.cookie", "eval")
+
+
 def any_pattern(patterns: tuple[str, ...], ignore_case: bool) -> str:
     """One Java regex that searches for any of the patterns."""
     body = "|".join(f"(?:{p})" for p in patterns)
     return ("(?i)" if ignore_case else "") + body
 
 
-def any_literal(literals: tuple[str, ...], ignore_case: bool) -> str:
-    """One Java regex that searches for any of the literal substrings."""
-    quoted = tuple(r"\Q" + lit + r"\E" for lit in literals)
-    return any_pattern(quoted, ignore_case)
+def _contains_any(text: Column, literals: tuple[str, ...]) -> Column:
+    expr = None
+    for lit in literals:
+        hit = text.contains(lit)
+        expr = hit if expr is None else (expr | hit)
+    return expr
 
 
 @dataclass(frozen=True)
 class SignatureRule:
-    """A signature family: the flag it sets, the column it reads, its regex."""
+    """A signature family: the flag it sets, the column it reads, what it seeks.
+
+    A family is either a regex (``patterns``) or a set of literal substrings
+    (``literals``). Regex families may name ``keywords``: lower-case
+    substrings at least one of which occurs in every match. Rows containing
+    none of them are settled with a fast substring scan and never reach the
+    regex engine; the flag is the same either way.
+    """
 
     attack_type: str
     flag: str
     column: str
-    regex: str
+    patterns: tuple[str, ...] = ()
+    literals: tuple[str, ...] = ()
+    ignore_case: bool = True
+    keywords: tuple[str, ...] = ()
+
+    @property
+    def regex(self) -> str:
+        """The whole family as one Java regex (literals quoted)."""
+        if self.patterns:
+            return any_pattern(self.patterns, self.ignore_case)
+        return any_pattern(tuple(r"\Q" + lit + r"\E" for lit in self.literals), self.ignore_case)
 
     def flag_expr(self) -> Column:
         """1 on a hit, 0 on a miss, NULL when the input text is NULL."""
-        return F.col(self.column).rlike(self.regex).cast("int")
+        text = F.col(self.column)
+        folded = F.lower(text) if self.ignore_case else text
+        if self.literals:
+            hit = _contains_any(folded, tuple(x.lower() for x in self.literals) if self.ignore_case else self.literals)
+        elif self.keywords:
+            hit = F.when(_contains_any(folded, self.keywords), text.rlike(self.regex)).otherwise(F.lit(False))
+        else:
+            hit = text.rlike(self.regex)
+        return F.when(text.isNotNull(), hit.cast("int"))
 
 
 # Families in precedence order: the first family whose flag is 1 names the
 # attack type of a row.
 DEFAULT_RULES = (
-    SignatureRule("SQLi", "is_sqli", "request_path", any_pattern(SQLI_PATTERNS, True)),
-    SignatureRule("XSS", "is_xss", "request_path", any_pattern(XSS_PATTERNS, True)),
-    SignatureRule("PathTraversal", "is_traversal", "request_path", any_literal(TRAVERSAL_LITERALS, False)),
-    SignatureRule("ToolScan", "is_tool_scan", "user_agent", any_literal(TOOL_NAMES, True)),
+    SignatureRule("SQLi", "is_sqli", "request_path", patterns=SQLI_PATTERNS, keywords=SQLI_KEYWORDS),
+    SignatureRule("XSS", "is_xss", "request_path", patterns=XSS_PATTERNS, keywords=XSS_KEYWORDS),
+    SignatureRule("PathTraversal", "is_traversal", "request_path", literals=TRAVERSAL_LITERALS, ignore_case=False),
+    SignatureRule("ToolScan", "is_tool_scan", "user_agent", literals=TOOL_NAMES),
 )
 
 UNKNOWN = "Unknown"

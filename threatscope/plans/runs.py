@@ -32,11 +32,11 @@ def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classify.classify_attacks(_logs(spark, data_dir))
+    return classify.classify_attacks(tables.spread(_logs(spark, data_dir)))
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.load(spark, data_dir, "csv_lines")
+    return tables.spread(tables.load(spark, data_dir, "csv_lines"))
 
 
 def _store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +132,7 @@ def top_ip_profiles(spark, data_dir):
 
 
 def top_sqli_paths(spark, data_dir):
-    return reports.top_sqli_paths(_logs(spark, data_dir))
+    return reports.top_sqli_paths(tables.spread(_logs(spark, data_dir)))
 
 
 def approx_top_threat_ips(spark, data_dir):
@@ -262,8 +262,8 @@ def ip_threat_lookup(spark, data_dir):
 
     requests = tables.load(spark, data_dir, "ip_queries")
     logs = serving.only_requested(_logs(spark, data_dir), requests, "source_ip")
-    reputation = serving.ip_reputation(classify.classify_attacks(logs))
-    records = decode_log_records(tables.load(spark, data_dir, "log_messages"))
+    reputation = serving.ip_reputation(classify.classify_attacks(tables.spread(logs)))
+    records = decode_log_records(tables.spread(tables.load(spark, data_dir, "log_messages")))
     records = serving.only_requested(records, requests, "source_ip")
     feed = _recent_attacks_batch(records)
     active = serving.realtime_threats(feed, AS_OF)
@@ -376,7 +376,7 @@ def partitioned_ingest(spark, data_dir):
 
 
 def batch_views_refresh(spark, data_dir):
-    result = jobs.batch_views_refresh(_logs(spark, data_dir), run_folder(spark, "batch_views"))
+    result = jobs.batch_views_refresh(tables.spread(_logs(spark, data_dir)), run_folder(spark, "batch_views"))
     return jobs.view_counts(spark, result)
 
 
@@ -392,6 +392,6 @@ def threat_label_model(spark, data_dir):
     """
     from threatscope.operators import label_model
 
-    logs = _logs(spark, data_dir)
+    logs = tables.spread(_logs(spark, data_dir))
     model = label_model.train_threat_label_model(logs)
     return label_model.predict_threat_labels(model, label_model.untrusted_rows(logs))
