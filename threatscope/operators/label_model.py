@@ -55,7 +55,7 @@ def label_features(logs: DataFrame) -> DataFrame:
     ).fillna({"_hour": -1.0})
 
 
-def threat_label_pipeline(num_features: int = 1 << 12, max_iter: int = 25, reg: float = 0.001) -> Pipeline:
+def threat_label_pipeline(num_features: int = 1 << 12, max_iter: int = 10, reg: float = 0.001) -> Pipeline:
     indexers = [StringIndexer(inputCol=f"_{c}", outputCol=f"_{c}_idx", handleInvalid="keep") for c in _CODED]
     encoder = OneHotEncoder(inputCols=[f"_{c}_idx" for c in _CODED], outputCols=[f"_{c}_vec" for c in _CODED], handleInvalid="keep")
     label = StringIndexer(inputCol="threat_label", outputCol="_label", stringOrderType="alphabetAsc")
