@@ -160,13 +160,17 @@ def timeline_put_export(logs: DataFrame, root: str, table: str = "threat_timelin
     return JobResult(views={"threat_timeline_hourly": hourly_path, "put_script": script})
 
 
-def timeline_report(logs: DataFrame, root: str) -> tuple[JobResult, DataFrame]:
-    """Store both timelines, show them without NULL buckets, total per label."""
+def timeline_report(logs: DataFrame, root: str, show: bool = True) -> tuple[JobResult, DataFrame]:
+    """Store both timelines, show them without NULL buckets, total per label.
+
+    The display prints the first 30 hourly and 50 daily rows; the totals are
+    summed from the stored daily view.
+    """
     spark = logs.sparkSession
     hourly_path = write_view(timeline.timeline_hourly(logs.select("timestamp", "threat_label")), f"{root}/threat_timeline_hourly")
     daily_path = write_view(timeline.daily_from_hourly(read_view(spark, hourly_path)), f"{root}/threat_timeline_daily")
     result = JobResult(views={"threat_timeline_hourly": hourly_path, "threat_timeline_daily": daily_path})
-    if log.isEnabledFor(logging.INFO):
+    if show:
         timeline.read_timeline_view(spark, hourly_path).show(30, truncate=False)
         timeline.read_timeline_view(spark, daily_path).show(50, truncate=False)
     return result, timeline.timeline_totals(read_view(spark, daily_path))
