@@ -40,6 +40,23 @@ def _locations(roots: tuple[str, ...], name: str) -> list[str]:
     return [f"{r.rstrip('/')}/{name}" for r in roots]
 
 
+def compact_classified(classified: DataFrame) -> DataFrame:
+    """Classified logs to persist for several views.
+
+    The agent and path texts are most of a log row's bytes and only the
+    attack rows' texts are ever written (in ``classified_attacks``); every
+    other view reads flags, labels, times, addresses and bytes. Texts of
+    ``Unknown`` rows are therefore dropped before persisting.
+    """
+    attack = F.col("attack_type") != "Unknown"
+    return classified.withColumns(
+        {
+            "user_agent": F.when(attack, F.col("user_agent")),
+            "request_path": F.when(attack, F.col("request_path")),
+        }
+    )
+
+
 def attack_pattern_detection(lines: DataFrame, roots: tuple[str, ...]) -> JobResult:
     """Classify raw CSV logs and write the four attack views.
 
@@ -49,7 +66,8 @@ def attack_pattern_detection(lines: DataFrame, roots: tuple[str, ...]) -> JobRes
     (byte statistics per label). Each view falls back to the next root on
     I/O errors.
     """
-    classified = classify_attacks(parse_csv_lines(lines).select(*LOG_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = compact_classified(classify_attacks(parse_csv_lines(lines).select(*LOG_COLUMNS)))
+    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         result = JobResult()
         outputs = {
@@ -198,12 +216,13 @@ BATCH_VIEWS = (
 def batch_views_refresh(logs: DataFrame, root: str) -> JobResult:
     """Recompute all nine batch views from one read of the landed logs.
 
-    The classified logs are persisted once and every view is computed from
-    that one snapshot; the daily timeline is rolled up from the stored hourly
-    view and the attack summary from the stored attack rows.
+    The classified logs are persisted once (compacted, see
+    ``compact_classified``) and every view is computed from that one
+    snapshot; the daily timeline is rolled up from the stored hourly view and
+    the attack summary from the stored attack rows.
     """
     spark = logs.sparkSession
-    classified = classify_attacks(logs.select(*LOG_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = compact_classified(classify_attacks(logs.select(*LOG_COLUMNS))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         v: dict[str, str] = {}
 
