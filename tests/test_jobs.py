@@ -86,3 +86,16 @@ def test_ingest_counts_every_row(spark, sf_dir):
     lines = tables.load(spark, sf_dir, "csv_lines")
     assert parts.agg(F.sum("row_count")).first()[0] == parse_csv_lines(lines).count()
     assert parts.where(F.col("year").isNull()).count() <= 1
+
+
+def test_csv_jobs_equal_operators_over_parsed_lines(spark, sf_dir):
+    logs = parse_csv_lines(tables.load(spark, sf_dir, "csv_lines")).drop("file_path", "line_no")
+    assert same_rows(runs.top10_malicious_ips(spark, sf_dir), reports.top_threat_ips(logs))
+    assert same_rows(runs.traffic_by_log_type(spark, sf_dir), reports.traffic_share(logs))
+    assert same_rows(runs.port_scan_detection(spark, sf_dir), port_scans(port_activity(logs)))
+    assert same_rows(runs.threat_timeline(spark, sf_dir), timeline.timeline_hourly(logs))
+
+
+def test_timeline_report_equals_totals(spark, sf_dir):
+    logs = tables.netlogs(spark, sf_dir)
+    assert same_rows(runs.timeline_report(spark, sf_dir), timeline.timeline_totals(timeline.timeline_daily(logs)))
