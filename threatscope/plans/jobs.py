@@ -28,6 +28,19 @@ from threatscope.sources.views import read_view, view_row_count, write_view, wri
 log = logging.getLogger(__name__)
 
 
+def write_views_concurrently(views: dict[str, DataFrame], root: str, max_workers: int = 4) -> dict[str, str]:
+    """Write independent views as concurrent Spark jobs; return their paths.
+
+    Each write is its own job, submitted from its own thread, so small views
+    do not wait for large ones and the scheduler can overlap their stages.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {name: pool.submit(write_view, df, f"{root}/{name}") for name, df in views.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 @dataclass
 class JobResult:
     """Where a job wrote its views, and the figures it reports."""
@@ -217,28 +230,36 @@ def batch_views_refresh(logs: DataFrame, root: str) -> JobResult:
     """Recompute all nine batch views from one read of the landed logs.
 
     The classified logs are persisted once (compacted, see
-    ``compact_classified``) and every view is computed from that one
-    snapshot; the daily timeline is rolled up from the stored hourly view and
-    the attack summary from the stored attack rows.
+    ``compact_classified``) and materialized by one scan; every view is
+    computed from that snapshot, seven of them as concurrent jobs. Then the
+    daily timeline is rolled up from the stored hourly view and the attack
+    summary from the stored attack rows.
     """
     spark = logs.sparkSession
     classified = compact_classified(classify_attacks(logs.select(*LOG_COLUMNS))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        v: dict[str, str] = {}
-
-        def put(name: str, df: DataFrame) -> str:
-            v[name] = write_view(df, f"{root}/{name}")
-            return v[name]
-
-        put("classified_attacks", classified_attacks(classified).select(*CLASSIFIED_COLUMNS))
-        put("attack_patterns", reports.attack_summary(read_view(spark, v["classified_attacks"])))
-        put("top_malicious_ips", reports.top_ip_profiles(classified))
-        put("bytes_correlation", reports.bytes_by_threat_label(classified))
-        put("port_scans", port_scans(port_activity(classified)))
-        put("top10_ips", reports.top_threat_ips(classified))
-        put("threat_timeline_hourly", timeline.timeline_hourly(classified))
-        put("threat_timeline_daily", timeline.daily_from_hourly(read_view(spark, v["threat_timeline_hourly"])))
-        put("threat_bytes_correlation", reports.bytes_by_log_type(classified))
+        classified.count()
+        v = write_views_concurrently(
+            {
+                "classified_attacks": classified_attacks(classified).select(*CLASSIFIED_COLUMNS),
+                "top_malicious_ips": reports.top_ip_profiles(classified),
+                "bytes_correlation": reports.bytes_by_threat_label(classified),
+                "port_scans": port_scans(port_activity(classified)),
+                "top10_ips": reports.top_threat_ips(classified),
+                "threat_timeline_hourly": timeline.timeline_hourly(classified),
+                "threat_bytes_correlation": reports.bytes_by_log_type(classified),
+            },
+            root,
+        )
+        v.update(
+            write_views_concurrently(
+                {
+                    "attack_patterns": reports.attack_summary(read_view(spark, v["classified_attacks"])),
+                    "threat_timeline_daily": timeline.daily_from_hourly(read_view(spark, v["threat_timeline_hourly"])),
+                },
+                root,
+            )
+        )
         return JobResult(views=v)
     finally:
         classified.unpersist()
