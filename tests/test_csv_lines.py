@@ -142,3 +142,13 @@ def test_made_up_lines(spark):
     assert got[6]["timestamp"] is None and got[6]["bytes_transferred"] is None
     status = {r["line_no"]: r["status"] for r in validate_csv_lines(df).collect()}
     assert status == {2: "ok", 3: "field_count", 4: "field_count", 6: "bad_timestamp"}
+
+
+def test_swapped_header_binds_by_position(spark):
+    # Made-up file whose header lists dest_ip before source_ip.
+    swapped = "timestamp,dest_ip,source_ip,protocol,action,threat_label,log_type,bytes_transferred,user_agent,request_path"
+    rows = [("s.csv", 1, swapped), ("s.csv", 2, "2024-05-01T10:00:00,10.0.0.9:22,192.0.2.7,SSH,blocked,malicious,ids,5,ua,/")]
+    df = spark.createDataFrame(rows, "file_path string, line_no long, line string")
+    (r,) = parse_csv_lines(df).collect()
+    assert (r["source_ip"], r["dest_ip"]) == ("10.0.0.9:22", "192.0.2.7")
+    assert {x["status"] for x in validate_csv_lines(df).collect()} == {"header_mismatch"}

@@ -101,3 +101,14 @@ def test_put_script_escapes_and_rejects(spark):
     )
     lines = [r["line"] for r in serving.export_put_script(cells).collect()]
     assert lines == ["put 'threat_timeline', 'k\\'1', 'cf:q', 'a\\\\b'"]
+
+
+def test_top_k_plans_keep_k_rows_per_task(spark, sf_dir):
+    from threatscope.operators.classify import classify_attacks
+    from threatscope.sources.tables import netlogs
+
+    logs = netlogs(spark, sf_dir)
+    for df in (reports.top_threat_ips(logs), reports.top_ip_profiles(classify_attacks(logs)), reports.top_sqli_paths(logs)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "TakeOrderedAndProject" in plan
+        assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
