@@ -55,18 +55,26 @@ def label_features(logs: DataFrame) -> DataFrame:
     ).fillna({"_hour": -1.0})
 
 
-def threat_label_pipeline(num_features: int = 1 << 12, max_iter: int = 10, reg: float = 0.001) -> Pipeline:
+def _text_stages(num_features: int) -> list:
+    tokens = RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"[^0-9A-Za-z_]+", toLowercase=True)
+    return [tokens, HashingTF(inputCol="_tokens", outputCol="_text_vec", numFeatures=num_features)]
+
+
+def _model_stages(max_iter: int, reg: float) -> list:
     indexers = [StringIndexer(inputCol=f"_{c}", outputCol=f"_{c}_idx", handleInvalid="keep") for c in _CODED]
     encoder = OneHotEncoder(inputCols=[f"_{c}_idx" for c in _CODED], outputCols=[f"_{c}_vec" for c in _CODED], handleInvalid="keep")
     label = StringIndexer(inputCol="threat_label", outputCol="_label", stringOrderType="alphabetAsc")
-    tokens = RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"[^0-9A-Za-z_]+", toLowercase=True)
-    hashed = HashingTF(inputCol="_tokens", outputCol="_text_vec", numFeatures=num_features)
     assembled = VectorAssembler(
         inputCols=[f"_{c}_vec" for c in _CODED] + [f"_{f}" for f in FLAG_COLUMNS] + ["_log_bytes", "_bytes_missing", "_hour", "_text_vec"],
         outputCol="_features",
     )
     lr = LogisticRegression(featuresCol="_features", labelCol="_label", family="multinomial", maxIter=max_iter, regParam=reg)
-    return Pipeline(stages=[*indexers, encoder, label, tokens, hashed, assembled, lr])
+    return [*indexers, encoder, label, assembled, lr]
+
+
+def threat_label_pipeline(num_features: int = 1 << 12, max_iter: int = 10, reg: float = 0.001) -> Pipeline:
+    """Text hashing, coded-field encoding, feature assembly and the classifier."""
+    return Pipeline(stages=_text_stages(num_features) + _model_stages(max_iter, reg))
 
 
 def trusted_rows(logs: DataFrame) -> DataFrame:
@@ -83,18 +91,24 @@ def holdout_split(logs: DataFrame, test_percent: int = 20) -> tuple[DataFrame, D
     return logs.where(bucket >= test_percent), logs.where(bucket < test_percent)
 
 
-def train_threat_label_model(logs: DataFrame, **params) -> PipelineModel:
+def train_threat_label_model(logs: DataFrame, num_features: int = 1 << 12, max_iter: int = 10, reg: float = 0.001) -> PipelineModel:
     """Fit the pipeline on the rows whose label is trusted.
 
     The featurized training rows are persisted for the duration of the fit:
     the indexers and every optimizer iteration read them, and the signature
-    regexes would otherwise run again on each pass.
+    regexes would otherwise run again on each pass. Text is hashed before
+    persisting, so the cache holds sparse vectors rather than long strings.
     """
-    features = label_features(trusted_rows(logs)).select(
-        "threat_label", *[f"_{c}" for c in _CODED], *[f"_{f}" for f in FLAG_COLUMNS], "_log_bytes", "_bytes_missing", "_hour", "_text"
+    text = _text_stages(num_features)
+    features = label_features(trusted_rows(logs))
+    for stage in text:
+        features = stage.transform(features)
+    features = features.select(
+        "threat_label", *[f"_{c}" for c in _CODED], *[f"_{f}" for f in FLAG_COLUMNS], "_log_bytes", "_bytes_missing", "_hour", "_text_vec"
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return threat_label_pipeline(**params).fit(features)
+        fitted = Pipeline(stages=_model_stages(max_iter, reg)).fit(features)
+        return PipelineModel(stages=text + fitted.stages)
     finally:
         features.unpersist()
 
