@@ -395,3 +395,13 @@ def threat_label_model(spark, data_dir):
     logs = tables.spread(_logs(spark, data_dir))
     model = label_model.train_threat_label_model(logs)
     return label_model.predict_threat_labels(model, label_model.untrusted_rows(logs))
+
+
+# Triage.
+
+
+def source_alerts(spark, data_dir):
+    """Per source IP: port-scan, brute-force and volume alert windows and attack rows."""
+    from threatscope.operators.alerts import source_alerts as alerts
+
+    return alerts(tables.spread(_logs(spark, data_dir)))
