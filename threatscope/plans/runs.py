@@ -81,14 +81,17 @@ def classified_attacks(spark, data_dir):
 
 
 def filter_threats(spark, data_dir):
+    """Log rows labelled exactly suspicious or malicious."""
     return filters.filter_threats(_logs(spark, data_dir))
 
 
 def filter_protocol(spark, data_dir):
+    """Log rows whose protocol is TCP, ignoring case but not blanks."""
     return filters.filter_protocol(_logs(spark, data_dir))
 
 
 def extract_dest_port(spark, data_dir):
+    """Every log row with the port token of its destination."""
     return filters.extract_dest_port(_logs(spark, data_dir))
 
 
@@ -96,46 +99,57 @@ def extract_dest_port(spark, data_dir):
 
 
 def record_counts(spark, data_dir):
+    """All log rows and the TCP rows among them."""
     return reports.record_counts(_logs(spark, data_dir))
 
 
 def distinct_log_types(spark, data_dir):
+    """Distinct log_type texts, NULL included."""
     return reports.distinct_log_types(_logs(spark, data_dir))
 
 
 def attack_summary(spark, data_dir):
+    """Attack rows per attack type and label: occurrences, mean and total bytes."""
     return reports.attack_summary(_classified(spark, data_dir))
 
 
 def bytes_by_threat_label(spark, data_dir):
+    """Byte statistics of all log rows per label."""
     return reports.bytes_by_threat_label(_logs(spark, data_dir))
 
 
 def bytes_by_log_type(spark, data_dir):
+    """Rows, mean bytes (two places) and total bytes per log type."""
     return reports.bytes_by_log_type(_logs(spark, data_dir))
 
 
 def traffic_summary(spark, data_dir):
+    """One row: records, bytes and number of log types."""
     return reports.traffic_summary(_logs(spark, data_dir))
 
 
 def traffic_share(spark, data_dir):
+    """Traffic per log type with its percentage of all bytes."""
     return reports.traffic_share(_logs(spark, data_dir))
 
 
 def top_threat_ips(spark, data_dir):
+    """The ten sources with the most suspicious or malicious rows."""
     return reports.top_threat_ips(_logs(spark, data_dir))
 
 
 def top_ip_profiles(spark, data_dir):
+    """The ten most threatening sources with hits per signature family."""
     return reports.top_ip_profiles(_classified(spark, data_dir))
 
 
 def top_sqli_paths(spark, data_dir):
+    """The twenty most frequent (path, label) pairs among SQL-injection rows."""
     return reports.top_sqli_paths(tables.spread(_logs(spark, data_dir)))
 
 
 def approx_top_threat_ips(spark, data_dir):
+    """Estimated top ten sources, overcount below one thousandth of the threat rows."""
     return sketches.approx_top_threat_ips(_logs(spark, data_dir))
 
 
@@ -153,6 +167,7 @@ def timeline_daily(spark, data_dir):
 
 
 def timeline_totals(spark, data_dir):
+    """Events per label over the daily timeline's non-NULL buckets."""
     return timeline.timeline_totals(timeline.timeline_daily(_logs(spark, data_dir)))
 
 
@@ -163,6 +178,7 @@ def timeline_view(spark, data_dir):
 
 
 def hourly_attack_types(spark, data_dir):
+    """Attack rows per UTC hour and attack type."""
     return timeline.hourly_attack_types(_classified(spark, data_dir))
 
 
@@ -170,6 +186,7 @@ def hourly_attack_types(spark, data_dir):
 
 
 def port_activity(spark, data_dir):
+    """Distinct ports and connections per source and five-minute window over TCP."""
     return detectors.port_activity(_logs(spark, data_dir))
 
 
@@ -179,22 +196,27 @@ def port_scans(spark, data_dir):
 
 
 def port_scan_count(spark, data_dir):
+    """Number of port-scan alerts and of distinct sources raising them."""
     return detectors.port_scan_count(detectors.port_scans(detectors.port_activity(_logs(spark, data_dir))))
 
 
 def sliding_port_scans(spark, data_dir):
+    """Port scans over five-minute windows sliding by one minute."""
     return detectors.sliding_port_scans(_logs(spark, data_dir))
 
 
 def approx_port_activity(spark, data_dir):
+    """Port activity with a theta-sketch estimate of distinct ports."""
     return sketches.approx_port_activity(_logs(spark, data_dir))
 
 
 def brute_force_batch(spark, data_dir):
+    """Sources with five or more blocked events in a one-minute window."""
     return detectors.brute_force(_logs(spark, data_dir))
 
 
 def abnormal_volume_batch(spark, data_dir):
+    """Sources moving more than ten million bytes within ten seconds."""
     return detectors.abnormal_volume(_logs(spark, data_dir))
 
 
@@ -202,14 +224,17 @@ def abnormal_volume_batch(spark, data_dir):
 
 
 def timeline_cells(spark, data_dir):
+    """The hourly timeline as store cells keyed by hour and label."""
     return serving.timeline_cells(timeline.timeline_hourly(_logs(spark, data_dir)))
 
 
 def attack_pattern_cells(spark, data_dir):
+    """The attack summary as store cells keyed by attack type and label."""
     return serving.attack_pattern_cells(reports.attack_summary(_classified(spark, data_dir)))
 
 
 def current_cells(spark, data_dir):
+    """Newest version of every cell of the serving store."""
     return serving.current_cells(_store(spark, data_dir))
 
 
@@ -248,6 +273,7 @@ def ip_reputation_cells(spark, data_dir):
 
 
 def realtime_threats_batch(spark, data_dir):
+    """Active threats of the last 24 hours recomputed from landed logs."""
     return serving.realtime_threats_from_logs(_classified(spark, data_dir), AS_OF)
 
 
@@ -303,10 +329,12 @@ def write_with_fallback(spark, data_dir):
 
 
 def read_logs_csv(spark, data_dir):
+    """Raw CSV lines typed into the log schema by position."""
     return csv_lines.parse_csv_lines(_lines(spark, data_dir))
 
 
 def parse_event_time(spark, data_dir):
+    """Raw first field and parsed UTC event time of each CSV data line."""
     return csv_lines.parse_event_time(_lines(spark, data_dir))
 
 
@@ -330,28 +358,33 @@ def validate_csv_lines(spark, data_dir):
 
 
 def attack_pattern_detection(spark, data_dir):
+    """Attack job over raw CSV lines; returns the stored attack summary."""
     run = run_folder(spark, "attack_job")
     result = jobs.attack_pattern_detection(_lines(spark, data_dir), (f"{run}/primary", f"{run}/secondary"))
     return read_view(spark, result.views["attack_patterns"])
 
 
 def port_scan_detection(spark, data_dir):
+    """Port-scan job over raw CSV lines; returns the stored alerts."""
     run = run_folder(spark, "port_scan_job")
     result = jobs.port_scan_detection(_lines(spark, data_dir), (f"{run}/primary", f"{run}/secondary"))
     return read_view(spark, result.views["port_scans"])
 
 
 def top10_malicious_ips(spark, data_dir):
+    """Top-ten job over raw CSV lines; returns the stored view."""
     result = jobs.top10_malicious_ips(_lines(spark, data_dir), run_folder(spark, "top10_job"))
     return read_view(spark, result.views["top10_ips"])
 
 
 def traffic_by_log_type(spark, data_dir):
+    """Traffic job over raw CSV lines; returns traffic with shares."""
     result = jobs.traffic_by_log_type(_lines(spark, data_dir), run_folder(spark, "traffic_job"))
     return read_view(spark, result.views["traffic_share"])
 
 
 def threat_timeline(spark, data_dir):
+    """Timeline job over raw CSV lines and the store; returns the stored hourly view."""
     run = run_folder(spark, "timeline_job")
     writer = serving.TsvCellWriterFactory(f"{run}/bulk_cells")
     result = jobs.threat_timeline(_lines(spark, data_dir), _store(spark, data_dir), run, writer)
@@ -359,16 +392,19 @@ def threat_timeline(spark, data_dir):
 
 
 def timeline_put_export(spark, data_dir):
+    """Put commands exported from the stored hourly timeline, read back."""
     result = jobs.timeline_put_export(_logs(spark, data_dir), run_folder(spark, "put_export_job"))
     return spark.read.text(result.views["put_script"]).withColumnRenamed("value", "line")
 
 
 def timeline_report(spark, data_dir):
+    """Events per label totalled from the stored daily timeline."""
     _, totals = jobs.timeline_report(_logs(spark, data_dir), run_folder(spark, "timeline_report_job"))
     return totals
 
 
 def partitioned_ingest(spark, data_dir):
+    """Raw CSV lines landed by UTC year and month; rows per partition read back."""
     result = jobs.partitioned_ingest(_lines(spark, data_dir), f"{run_folder(spark, 'ingest_job')}/logs")
     return jobs.partitions_of(spark, result).select(
         F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"), "row_count"
@@ -376,6 +412,7 @@ def partitioned_ingest(spark, data_dir):
 
 
 def batch_views_refresh(spark, data_dir):
+    """All nine batch views from one read of the logs; rows per stored view."""
     result = jobs.batch_views_refresh(tables.spread(_logs(spark, data_dir)), run_folder(spark, "batch_views"))
     return jobs.view_counts(spark, result)
 
