@@ -19,6 +19,7 @@ from threatscope.streaming import runs as stream_runs
 
 
 def find_query(name: str):
+    """The query function of that name, batch or streaming."""
     fn = getattr(runs, name, None) or getattr(stream_runs, name, None)
     if fn is None or name.startswith("_") or not callable(fn):
         raise SystemExit(f"unknown query: {name}")
@@ -26,6 +27,7 @@ def find_query(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse arguments, run the query and print its rows."""
     parser = argparse.ArgumentParser(prog="threatscope", description=__doc__.splitlines()[0])
     parser.add_argument("query", help="query name, for example top_ip_profiles")
     parser.add_argument("data_dir", help="folder holding <table>.parquet inputs")

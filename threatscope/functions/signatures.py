@@ -132,6 +132,7 @@ UNKNOWN = "Unknown"
 
 
 def rule(flag: str) -> SignatureRule:
+    """The default rule that sets ``flag``."""
     return next(r for r in DEFAULT_RULES if r.flag == flag)
 
 

@@ -45,14 +45,17 @@ def utc_text(ts: Column) -> Column:
 
 
 def utc_year(ts: Column) -> Column:
+    """Calendar year of an instant in UTC."""
     return F.year(F.to_utc_timestamp(ts, F.current_timezone()))
 
 
 def utc_month(ts: Column) -> Column:
+    """Month (1-12) of an instant in UTC."""
     return F.month(F.to_utc_timestamp(ts, F.current_timezone()))
 
 
 def utc_day(ts: Column) -> Column:
+    """Day of month of an instant in UTC."""
     return F.dayofmonth(F.to_utc_timestamp(ts, F.current_timezone()))
 
 

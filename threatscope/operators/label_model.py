@@ -78,10 +78,12 @@ def threat_label_pipeline(num_features: int = 1 << 12, max_iter: int = 10, reg:
 
 
 def trusted_rows(logs: DataFrame) -> DataFrame:
+    """Rows whose label is exactly one of the three trusted labels."""
     return logs.where(F.col("threat_label").isin(*TRUSTED_LABELS))
 
 
 def untrusted_rows(logs: DataFrame) -> DataFrame:
+    """Rows whose label is NULL or anything but a trusted label."""
     return logs.where(~F.coalesce(F.col("threat_label").isin(*TRUSTED_LABELS), F.lit(False)))
 
 

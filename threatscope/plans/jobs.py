@@ -275,4 +275,5 @@ def view_counts(spark: SparkSession, result: JobResult, names=BATCH_VIEWS) -> Da
 
 
 def partitions_of(spark: SparkSession, result: JobResult) -> DataFrame:
+    """Rows per (year, month) partition of an ingest job's layout."""
     return partition_counts(spark, result.views["logs"])

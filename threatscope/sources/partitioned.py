@@ -19,6 +19,7 @@ GRAINS = {"year": ("year",), "month": ("year", "month"), "day": ("year", "month"
 
 
 def with_partition_columns(logs: DataFrame, grain: str = "month") -> DataFrame:
+    """Add UTC ``year``/``month``/``day`` columns down to ``grain``."""
     ts = F.col("timestamp")
     cols = {"year": utc_year(ts), "month": utc_month(ts), "day": utc_day(ts)}
     keys = GRAINS[grain]

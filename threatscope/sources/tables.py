@@ -8,10 +8,12 @@ from threatscope.sources.schema import LOG_COLUMNS
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of ``<name>.parquet`` inside ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one landed table of ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
