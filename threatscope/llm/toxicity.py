@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from threatscope.llm.words import Spans
 
 # A letter's weight for each place that a triple spans, and the longest span.
-DECAY = 0.6
+DECAY = 0.65
 SPAN = 7
 LANDMARKS = 96
 GRAM = 5
@@ -36,7 +36,7 @@ BLOCK_CHARS = 1 << 20
 # What mistakes cost against the size of the weights.
 COST = 1000.0
 # The power of the kernel, and the similarity from which on it is worked out.
-SHARPNESS, NEAR = 3, 0.5
+SHARPNESS, NEAR = 2, 0.55
 # The value of a text without words; insults lie above 0.
 HARMLESS = -1.0
 
@@ -234,6 +234,16 @@ def telling_places(codes: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> np.
     return places[np.isin(grams[places], values[telling])]
 
 
+def disguised(codes: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word with a foreign letter put in, at every place inside it; and which word it was."""
+    words = np.split(codes[:-1], edges[1:])
+    # A letter that no alphabet here uses fits between any two.
+    made = [(i, np.insert(w, at, 30)) for i, w in enumerate(words) for at in range(2, len(w))]
+    ends = np.cumsum([len(w) for _, w in made])
+    codes = np.append(np.concatenate([w for _, w in made]), np.uint8(0))
+    return codes, np.concatenate(([0], ends[:-1])), np.array([i for i, _ in made])
+
+
 def choose_landmarks(rows: np.ndarray, times: np.ndarray) -> np.ndarray:
     """The most frequent of some words that are not too much alike, at most ``LANDMARKS``."""
     chosen: list[int] = []
@@ -271,15 +281,15 @@ def _fit_machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray, steps: int = 50
     return w
 
 
-def _fit_probability(score: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve through scores of labelled texts."""
+def _fit_probability(score: np.ndarray, y: np.ndarray, share: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of a logistic curve through scores of labelled texts that count by their share."""
     x = np.column_stack([score, np.ones(len(score))])
     # Targets short of 0 and 1 keep the curve finite where the scores part the labels.
     target = np.where(y, (y.sum() + 1) / (y.sum() + 2), 1 / ((~y).sum() + 2))
     w = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-4 * np.eye(2), x.T @ (target - p) - 1e-4 * w)
+        step = np.linalg.solve((x * (share * p * (1 - p))[:, None]).T @ x + 1e-4 * np.eye(2), x.T @ (share * (target - p)) - 1e-4 * w)
         w = w + np.clip(step, -5, 5)
     return float(w[0]), float(w[1])
 
@@ -289,9 +299,8 @@ def train_model(texts: list[str | None], toxic: np.ndarray) -> ToxicityModel:
 
     A document's label says that it has a toxic sentence, not which one. Toxic
     are those with strings that hardly occur in harmless documents; the words
-    that hold these are learnt, also with a letter put in. Of the words in
-    sentences of harmless documents those that look worst are learnt, round by
-    round.
+    that hold these are learnt, also with a letter put in, against the words of
+    harmless documents that are most like them.
     Without documents of both labels, every text gets the share of toxic ones
     (at most just under one half).
     """
@@ -320,13 +329,23 @@ def train_model(texts: list[str | None], toxic: np.ndarray) -> ToxicityModel:
     values, vectors = np.linalg.eigh((machine.landmarks @ machine.landmarks.T) ** SHARPNESS)
     good = values > 1e-6
     whiten = vectors[:, good] / np.sqrt(values[good])
-    x = np.vstack([machine.kernel(*insults), innocent])
-    y = np.repeat([1.0, -1.0], [len(times), len(innocent)])
+    known, (*hidden, plain) = machine.kernel(*insults), disguised(*insults)
+    hidden = machine.kernel(*hidden)
+    x = np.vstack([known, hidden, innocent])
+    y = np.repeat([1.0, -1.0], [len(times) + len(hidden), len(innocent)])
+    # An insult counts as often as it occurs, and half of that again for all its disguises.
+    share = np.concatenate([times, times[plain] / np.bincount(plain)[plain] / 2])
     # The last row stands for all words that are like no landmark.
-    cost = np.concatenate([times / times.sum(), np.full(len(innocent) - 1, 0.5 / len(innocent)), [0.5]]) * COST
+    cost = np.concatenate([share / share.sum(), np.full(len(innocent) - 1, 0.5 / len(innocent)), [0.5]]) * COST
     *weights, bias = _fit_machine(x @ whiten, y, cost)
-    model = ToxicityModel(WordMachine(machine.landmarks, whiten @ np.array(weights), float(bias)), 0.0, 0.0)
-    return ToxicityModel(model.machine, *_fit_probability(model.highest(texts), toxic))
+    betas = whiten @ np.array(weights)
+    model = ToxicityModel(WordMachine(machine.landmarks, betas, float(bias)), 0.0, 0.0)
+    # Disguises of sure insults make toxic texts too, but may not outweigh harmless ones.
+    sure = (known @ betas + bias > 0)[plain]
+    scores = np.concatenate([model.highest(texts), hidden[sure] @ betas + bias])
+    share = np.concatenate([np.ones(len(texts)), np.full(sure.sum(), 0.02 * toxic.sum() / max(1, sure.sum()))])
+    labels = np.append(toxic, np.ones(sure.sum(), dtype=bool))
+    return ToxicityModel(model.machine, *_fit_probability(scores, labels, share))
 
 
 def learn_toxicity(labelled: DataFrame, max_docs: int = TRAINING_DOCS) -> ToxicityModel:
