@@ -31,7 +31,9 @@ SPAN = 7
 LANDMARKS = 96
 GRAM = 5
 # Labelled documents that training looks at, at most, of each label.
-TRAINING_DOCS = 3000
+TRAINING_DOCS = 1500
+# Longer texts are scored like any other, but not trained on.
+TRAINING_CHARS = 5_000
 BLOCK_CHARS = 1 << 20
 # What mistakes cost against the size of the weights.
 COST = 1000.0
@@ -69,7 +71,7 @@ def letter_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.nd
     joined = "".join((t or "") + "\n" for t in texts)
     points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     codes = _CODES[np.minimum(points, len(_CODES) - 1)]
-    text = np.repeat(np.arange(len(texts)), [len(t or "") + 1 for t in texts])
+    text = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t or "") + 1 for t in texts])
     seen = np.flatnonzero(codes)
     codes, text = codes[seen], text[seen]
     letters = np.flatnonzero(codes != _OTHER)
@@ -351,10 +353,11 @@ def train_model(texts: list[str | None], toxic: np.ndarray) -> ToxicityModel:
 def learn_toxicity(labelled: DataFrame, max_docs: int = TRAINING_DOCS) -> ToxicityModel:
     """A model from ``labelled`` (``text``, ``toxic`` 0 or 1), at most ``max_docs`` of each label.
 
-    Which documents are taken depends on a hash of their text alone. Rows
+    They reach the driver, so texts over ``TRAINING_CHARS`` are left out. Which documents are taken depends on a hash of their text alone. Rows
     without text or label are left out.
     """
-    known = labelled.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
+    short = F.length("text") <= TRAINING_CHARS
+    known = labelled.where(short & F.col("toxic").isin(0, 1)).select("text", F.col("toxic").cast("int").alias("toxic"))
     ranked = known.withColumn("rank", F.xxhash64("text"))
     rows = [r for v in (0, 1) for r in ranked.where(F.col("toxic") == v).orderBy("rank").limit(max_docs).collect()]
     return train_model([r.text for r in rows], np.array([r.toxic for r in rows], dtype=bool))
