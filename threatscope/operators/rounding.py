@@ -16,6 +16,7 @@ def round_ratio(num: Column, den: Column, places: int = 2) -> Column:
     scale = 10**places
     n = num.cast("decimal(38,0)")
     d = den.cast("decimal(38,0)")
-    k = F.floor((F.abs(n) * (2 * scale) + F.abs(d)) / (F.abs(d) * 2))
-    signed = F.signum(n) * F.signum(d) * k.cast("double")
+    # Decimal division rounds its quotient; without the remainder it is whole.
+    a, b = F.abs(n) * (2 * scale) + F.abs(d), F.abs(d) * 2
+    signed = F.signum(n) * F.signum(d) * ((a - a % b) / b).cast("double")
     return F.when(d != 0, signed / F.lit(float(scale)))

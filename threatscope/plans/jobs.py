@@ -188,7 +188,10 @@ def timeline_put_export(logs: DataFrame, root: str, table: str = "threat_timelin
     hourly_path = write_view(timeline.timeline_hourly(logs.select("timestamp", "threat_label")), f"{root}/threat_timeline_hourly")
     cells = serving.timeline_cells(read_view(spark, hourly_path))
     script = serving.write_put_script(serving.export_put_script(cells, table), f"{root}/put_script")
-    return JobResult(views={"threat_timeline_hourly": hourly_path, "put_script": script})
+    # Cells that no command can hold are kept beside the script, not lost.
+    rejected = f"{root}/put_rejected"
+    serving.rejected_put_cells(cells).write.mode("overwrite").parquet(rejected)
+    return JobResult(views={"threat_timeline_hourly": hourly_path, "put_script": script, "put_rejected": rejected})
 
 
 def timeline_report(logs: DataFrame, root: str, show: bool = True) -> tuple[JobResult, DataFrame]:

@@ -20,19 +20,3 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def netlogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed network events with exactly the ten log columns."""
     return load(spark, data_dir, "netlogs").select(*LOG_COLUMNS)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an under-split input over the cluster's task slots.
-
-    A scan yields one task per file split; a small table written as a single
-    row group is one task however many cores there are. Before CPU-heavy
-    per-row work (regexes, CSV and JSON parsing) such an input is
-    redistributed round-robin to ``defaultParallelism`` tasks. Large inputs,
-    which already scan in at least that many tasks, are returned unchanged,
-    so no shuffle is added at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)

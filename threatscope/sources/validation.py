@@ -12,7 +12,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threatscope.operators.joins import bounded_broadcast
 from threatscope.sources.csv_lines import data_lines, header_is_valid, line_status, raw_fields, typed_fields
 
 
@@ -28,7 +27,7 @@ def validate_csv_lines(lines: DataFrame) -> DataFrame:
     Checks in order: ``header_mismatch``, ``field_count`` (not ten fields),
     ``bad_timestamp`` and ``bad_bytes``. Also keeps the line and its fields.
     """
-    bad = bounded_broadcast(bad_header_files(lines).withColumn("_bad_header", F.lit(True)))
+    bad = bad_header_files(lines).withColumn("_bad_header", F.lit(True))
     data = data_lines(lines).select("file_path", "line_no", "line", raw_fields(F.col("line")).alias("f"))
     tagged = data.join(bad, "file_path", "left")
     status = line_status(F.col("line"), F.col("f"), F.col("_bad_header").isNull())
