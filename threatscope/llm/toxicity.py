@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threatscope.llm.columns import staged
 from threatscope.llm.words import Spans
 
 # A letter's weight for each place that a triple spans, and the longest span.
@@ -358,8 +359,13 @@ def learn_toxicity(labelled: DataFrame, max_docs: int = TRAINING_DOCS) -> Toxici
     """
     short = F.length("text") <= TRAINING_CHARS
     known = labelled.where(short & F.col("toxic").isin(0, 1)).select("text", F.col("toxic").cast("int").alias("toxic"))
-    ranked = known.withColumn("rank", F.xxhash64("text"))
-    rows = [r for v in (0, 1) for r in ranked.where(F.col("toxic") == v).orderBy("rank").limit(max_docs).collect()]
+    ranked = staged(known.withColumn("rank", F.xxhash64("text")), "labelled-texts")
+    rows = []
+    for label in (0, 1):
+        mine = ranked.where(F.col("toxic") == label)
+        # Only the last rank taken comes back first, so no task sends texts that are not used.
+        last = mine.select("rank").distinct().orderBy("rank").limit(max_docs).agg(F.max("rank")).first()[0]
+        rows += mine.where(F.col("rank") <= F.lit(last)).select("text", "toxic", "rank").distinct().orderBy("rank").collect()
     return train_model([r.text for r in rows], np.array([r.toxic for r in rows], dtype=bool))
 
 
