@@ -1,16 +1,28 @@
 """Cases where a second micro-batch, a large group or the session zone changed results."""
 
 import datetime as dt
+import glob
 from fractions import Fraction
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from threatscope.functions.timeutil import parse_utc, utc_date, utc_text
+from threatscope.operators.detectors import abnormal_volume, brute_force, port_activity, port_scans
 from threatscope.operators.rounding import round_ratio
+from threatscope.plans import jobs
+from threatscope.sources.csv_lines import read_logs_csv
+from threatscope.sources.partitioned import ingest_partitioned
+from threatscope.sources.schema import EXPECTED_HEADER
 from threatscope.sources.tables import load
-from threatscope.streaming.jobs import KeyedSnapshotWriter, read_keyed_view
+from threatscope.sources.topic import decode_log_records
+from threatscope.sources.validation import validate_csv_lines
+from threatscope.streaming import runs as stream_runs
+from threatscope.streaming.jobs import ActiveThreatRefresher, KeyedSnapshotWriter, read_keyed_view
 from threatscope.streaming.runs import stream_logs
 
+from .helpers import logs_df, ts
+
 
 def test_keyed_view_replaces_rows_with_null_keys(spark, scratch):
     write = KeyedSnapshotWriter(scratch, ["hour", "label"])
@@ -54,3 +66,62 @@ def test_topic_stream_reads_its_own_table_only(spark, small_dir, scratch):
     for name in ("log_messages.parquet", "log_messages.parquet.bak"):
         messages.write.parquet(f"{scratch}/{name}")
     assert stream_logs(spark, scratch).count() == messages.count()
+
+
+def test_drained_streams_return_every_alert_window(spark, small_dir):
+    records = decode_log_records(load(spark, small_dir, "log_messages"))
+    for stream, batch in (
+        (stream_runs.stream_brute_force, brute_force(records)),
+        (stream_runs.stream_abnormal_volume, abnormal_volume(records)),
+        (stream_runs.stream_port_scans, port_scans(port_activity(records))),
+    ):
+        assert sorted(map(str, stream(spark, small_dir).collect())) == sorted(map(str, batch.collect()))
+
+
+def test_jobs_read_csv_files_like_lines(spark, scratch):
+    # Made-up files: a byte-order mark, blank or T in times, CR endings, a swapped header.
+    swapped = EXPECTED_HEADER.replace("source_ip,dest_ip", "dest_ip,source_ip")
+    files = {
+        "a.csv": ["\ufeff" + EXPECTED_HEADER, '2024-05-01 10:00:00,1.1.1.1,2.2.2.2:80,TCP,allowed,malicious,ids,12,"a, ""b""",/x', ""],
+        "b.csv": [swapped + "\r", "2024-05-01T11:00:00,3.3.3.3,4.4.4.4,TCP,allowed,malicious,ids,x,ua,/y\r", "N/A,5.5.5.5\r"],
+    }
+    folder = Path(scratch) / "csv"
+    folder.mkdir()
+    for name, lines in files.items():
+        (folder / name).write_bytes("\n".join(lines).encode())
+    rows = [(name, n, line.rstrip("\n")) for name, lines in files.items() for n, line in enumerate(lines, 1)]
+    lines = spark.createDataFrame(rows, "file_path string, line_no long, line string")
+    logs = jobs.read_job_logs(spark, [f"{scratch}/missing", str(folder)])
+    assert sorted(map(str, logs.collect())) == sorted(map(str, read_logs_csv(lines).collect()))
+    top = jobs.top10_malicious_ips(logs, scratch).views["top10_ips"]
+    assert {r.source_ip for r in spark.read.parquet(top).collect()} == {"1.1.1.1", "3.3.3.3"}
+
+
+def test_bare_quotes_do_not_hide_a_comma(spark):
+    # Made-up lines of ten and of nine fields with a quote inside two unquoted fields.
+    full = '2024-05-01T10:00:00,1.1.1.1,,TCP,allowed,benign,ids,12,5" disk,/a"b'
+    rows = [("f", 1, EXPECTED_HEADER), ("f", 2, full), ("f", 3, full.replace("ids,", ""))]
+    checked = validate_csv_lines(spark.createDataFrame(rows, "file_path string, line_no long, line string"))
+    assert {r.line_no: r.status for r in checked.collect()} == {2: "ok", 3: "field_count"}
+
+
+def test_active_threats_follow_the_clock(spark, scratch):
+    now = [ts("2024-05-01 12:00:00")]
+    refresher = ActiveThreatRefresher(f"{scratch}/feed", f"{scratch}/view", lambda: now[0])
+    feed = spark.createDataFrame(
+        [("1.1.1.1", ts("2024-05-01 10:00:00"), "XSS", dt.date(2024, 5, 1), 0)],
+        "ip_source string, timestamp timestamp, attack_type string, event_date date, batch_id int",
+    )
+    feed.write.partitionBy("event_date", "batch_id").parquet(f"{scratch}/feed")
+    refresher.refresh(spark, 0)
+    assert refresher.read_view(spark).count() == 1
+    now[0] += dt.timedelta(days=2)
+    refresher.refresh(spark, 1)
+    assert refresher.read_view(spark).count() == 0
+
+
+def test_scattered_rows_without_time_land_in_few_files(spark, scratch):
+    rows = [{"source_ip": str(i), "timestamp": None if i % 2 else "2024-05-01 10:00:00"} for i in range(80)]
+    ingest_partitioned(logs_df(spark, rows).repartition(40), f"{scratch}/landed")
+    files = glob.glob(f"{scratch}/landed/**/*.parquet", recursive=True)
+    assert 2 <= len(files) <= 4

@@ -11,6 +11,7 @@ computed from the smaller aggregate, not from the logs again.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -22,8 +23,9 @@ from threatscope.operators.classify import classified_attacks, classify_attacks
 from threatscope.operators.detectors import port_activity, port_scan_count, port_scans
 from threatscope.sources.csv_lines import parse_csv_lines
 from threatscope.sources.partitioned import ingest_partitioned, partition_counts
+from threatscope.sources.raw_files import read_logs_files
 from threatscope.sources.schema import CLASSIFIED_COLUMNS, LOG_COLUMNS
-from threatscope.sources.views import read_view, view_row_count, write_view, write_with_fallback
+from threatscope.sources.views import read_view, read_with_fallback, view_row_count, write_view, write_with_fallback
 
 log = logging.getLogger(__name__)
 
@@ -70,7 +72,20 @@ def compact_classified(classified: DataFrame) -> DataFrame:
     )
 
 
-def attack_pattern_detection(lines: DataFrame, roots: tuple[str, ...]) -> JobResult:
+def log_rows(source: DataFrame) -> DataFrame:
+    """The typed logs of a job's input: raw CSV lines, or logs read already.
+
+    ``read_job_logs`` gives the latter from CSV files.
+    """
+    return parse_csv_lines(source) if "line" in source.columns else source
+
+
+def read_job_logs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The logs of headered CSV files at the first of ``paths`` that can be read."""
+    return read_with_fallback(spark, paths, read_logs_files)[0]
+
+
+def attack_pattern_detection(source: DataFrame, roots: tuple[str, ...]) -> JobResult:
     """Classify raw CSV logs and write the four attack views.
 
     Views: ``classified_attacks`` (attack rows, fifteen columns),
@@ -79,7 +94,7 @@ def attack_pattern_detection(lines: DataFrame, roots: tuple[str, ...]) -> JobRes
     (byte statistics per label). Each view falls back to the next root on
     I/O errors.
     """
-    classified = compact_classified(classify_attacks(parse_csv_lines(lines).select(*LOG_COLUMNS)))
+    classified = compact_classified(classify_attacks(log_rows(source).select(*LOG_COLUMNS)))
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         result = JobResult()
@@ -96,13 +111,13 @@ def attack_pattern_detection(lines: DataFrame, roots: tuple[str, ...]) -> JobRes
         classified.unpersist()
 
 
-def port_scan_detection(lines: DataFrame, roots: tuple[str, ...], threshold: int = 20) -> JobResult:
+def port_scan_detection(source: DataFrame, roots: tuple[str, ...], threshold: int = 20) -> JobResult:
     """Find port sweeps in raw CSV logs, report counts and write alerts.
 
     Reports total rows, TCP rows, alert count and distinct alerting IPs; the
     ``port_scans`` view has flat ``window_start`` and ``window_end``.
     """
-    logs = parse_csv_lines(lines).select("timestamp", "source_ip", "dest_ip", "protocol")
+    logs = log_rows(source).select("timestamp", "source_ip", "dest_ip", "protocol")
     logs = logs.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         result = JobResult()
@@ -122,19 +137,19 @@ def port_scan_detection(lines: DataFrame, roots: tuple[str, ...], threshold: int
         logs.unpersist()
 
 
-def top10_malicious_ips(lines: DataFrame, root: str, k: int = 10) -> JobResult:
+def top10_malicious_ips(source: DataFrame, root: str, k: int = 10) -> JobResult:
     """Store the k source IPs with the most threat rows (``top10_ips``)."""
-    logs = parse_csv_lines(lines).select(*LOG_COLUMNS)
+    logs = log_rows(source).select(*LOG_COLUMNS)
     return JobResult(views={"top10_ips": write_view(reports.top_threat_ips(logs, k), f"{root}/top10_ips")})
 
 
-def traffic_by_log_type(lines: DataFrame, root: str) -> JobResult:
+def traffic_by_log_type(source: DataFrame, root: str) -> JobResult:
     """Traffic per log type: stored view, verified count and summary figures.
 
     The per-type totals (one row per log type) are computed once; the stored
     view, the share of traffic and the summary all derive from them.
     """
-    logs = parse_csv_lines(lines).select("log_type", "bytes_transferred")
+    logs = log_rows(source).select("log_type", "bytes_transferred")
     share = reports.traffic_share(logs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         spark = logs.sparkSession
@@ -156,7 +171,7 @@ def traffic_by_log_type(lines: DataFrame, root: str) -> JobResult:
 
 
 def threat_timeline(
-    lines: DataFrame,
+    source: DataFrame,
     store: DataFrame,
     root: str,
     writer=None,
@@ -168,7 +183,7 @@ def threat_timeline(
     ``writer`` factory is given, the new cells are also put into an external
     store with one connection per partition.
     """
-    logs = parse_csv_lines(lines).select("timestamp", "threat_label")
+    logs = log_rows(source).select("timestamp", "threat_label")
     hourly = timeline.timeline_hourly(logs)
     result = JobResult()
     result.views["threat_timeline_hourly"] = write_view(hourly, f"{root}/threat_timeline_hourly")
@@ -210,9 +225,9 @@ def timeline_report(logs: DataFrame, root: str, show: bool = True) -> tuple[JobR
     return result, timeline.timeline_totals(read_view(spark, daily_path))
 
 
-def partitioned_ingest(lines: DataFrame, root: str, grain: str = "month") -> JobResult:
+def partitioned_ingest(source: DataFrame, root: str, grain: str = "month") -> JobResult:
     """Land raw CSV logs as Parquet partitioned by UTC event year and month."""
-    logs = parse_csv_lines(lines).select(*LOG_COLUMNS)
+    logs = log_rows(source).select(*LOG_COLUMNS)
     return JobResult(views={"logs": ingest_partitioned(logs, root, grain)})
 
 

@@ -15,6 +15,7 @@ from threatscope.functions.timeutil import parse_utc
 from threatscope.sources.schema import EXPECTED_HEADER, LOG_COLUMNS, RAW_SCHEMA_DDL
 
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
+_KEEP_MALFORMED = {"columnNameOfCorruptRecord": "malformed"}
 _INTEGER_TEXT = r"^-?[0-9]+$"
 
 
@@ -84,14 +85,9 @@ def parse_event_time(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("event_time", parse_utc(F.col("raw_timestamp"), allow_fraction=True))
 
 
-def csv_field_count(line: Column) -> Column:
-    """Number of CSV fields: commas outside double-quoted sections, plus one.
-
-    Removing every ``"..."`` span also removes doubled quotes inside quoted
-    values, because ``"a""b"`` is two adjacent spans.
-    """
-    unquoted = F.regexp_replace(line, r'"[^"]*"', "")
-    return F.size(F.split(unquoted, ",", -1))
+def has_all_fields(line: Column) -> Column:
+    """Whether the CSV parser finds exactly ten fields; it keeps any other line as malformed."""
+    return F.from_csv(line, f"{RAW_SCHEMA_DDL}, malformed string", _CSV_OPTIONS | _KEEP_MALFORMED)["malformed"].isNull()
 
 
 def header_is_valid(header_line: Column) -> Column:
@@ -106,7 +102,7 @@ def line_status(line: Column, fields: Column, header_ok: Column) -> Column:
     size = fields["bytes_transferred"]
     return (
         F.when(~header_ok, F.lit("header_mismatch"))
-        .when(csv_field_count(line) != 10, F.lit("field_count"))
+        .when(~has_all_fields(line), F.lit("field_count"))
         .when(stamp.isNotNull() & parse_utc(stamp).isNull(), F.lit("bad_timestamp"))
         .when(size.isNotNull() & parse_bytes(size).isNull(), F.lit("bad_bytes"))
         .otherwise(F.lit("ok"))

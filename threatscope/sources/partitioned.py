@@ -29,15 +29,16 @@ def with_partition_columns(logs: DataFrame, grain: str = "month") -> DataFrame:
 def ingest_partitioned(logs: DataFrame, root: str, grain: str = "month") -> str:
     """Land logs under ``root`` partitioned by UTC event date.
 
-    There is no shuffle: each task sorts its own rows by partition keys and
-    writes one file per partition it holds. Landed logs arrive roughly in time
-    order, so a task touches one or two months. Repartitioning by the date
-    keys instead would send a whole month to one task.
+    Rows without a timestamp are scattered over all input, so each task would
+    write a tiny file of them. Rebalancing by partition brings a partition's
+    rows together first; adaptive execution splits those too large for one
+    task, such as a busy month.
     """
     keys = list(GRAINS[grain])
     staged = with_partition_columns(logs, grain)
     (
-        staged.write.mode("overwrite")
+        staged.hint("rebalance", *[F.col(k) for k in keys])
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
         .parquet(root)

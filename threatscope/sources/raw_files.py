@@ -7,19 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threatscope.functions.timeutil import parse_utc
-from threatscope.sources.schema import LOG_SCHEMA
+from threatscope.sources.csv_lines import typed_fields
+from threatscope.sources.schema import LOG_COLUMNS, RAW_SCHEMA_DDL
 
 
 def read_logs_files(spark: SparkSession, path: str) -> DataFrame:
-    """Headered CSV files with the fixed log schema, bound by position."""
-    return (
-        spark.read.schema(LOG_SCHEMA)
-        .option("header", True)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss")
-        .csv(path)
-    )
+    """Headered CSV files with the fixed log schema, bound by position.
+
+    Fields are read as text and typed like those of ``read_logs_csv``.
+    """
+    text = spark.read.schema(RAW_SCHEMA_DDL).option("header", True).option("escape", '"').csv(path)
+    return text.select(F.struct(*LOG_COLUMNS).alias("f")).select(*typed_fields(F.col("f")))
 
 
 def read_logs_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -8,6 +8,7 @@ expression, is raised as it is.
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Sequence
 
 from py4j.protocol import Py4JJavaError
@@ -38,6 +39,12 @@ def is_io_error(exc: BaseException) -> bool:
     return isinstance(exc, OSError) or any(m in text for m in _IO_MARKERS)
 
 
+def concerns(exc: BaseException, path: str) -> bool:
+    """Whether an error names ``path`` or the folder it lies in."""
+    place = re.sub(r"^\w+:(//[^/]*)?", "", path.rstrip("/"))
+    return place.rsplit("/", 1)[0] in str(exc)
+
+
 def read_view(spark: SparkSession, path: str) -> DataFrame:
     """Scan a stored Parquet view."""
     return spark.read.parquet(path)
@@ -84,7 +91,7 @@ def write_with_fallback(df: DataFrame, paths: Sequence[str], partition_by: Seque
         try:
             return write_view(df, path, partition_by)
         except Exception as exc:
-            if not is_io_error(exc):
+            if not (is_io_error(exc) and concerns(exc, path)):
                 raise
             log.warning("cannot write %s, trying the next location: %s", path, str(exc).splitlines()[0])
             last = exc
