@@ -4,7 +4,7 @@ import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
 
-from threatscope.llm.piece_encoding import PieceTable, decode_pieces, encode_pieces, encode_texts
+from threatscope.llm.piece_encoding import PieceTable, decode_pieces, encode_and_decode, encode_pieces, encode_texts
 from threatscope.llm.token_counts import PieceCounts, count_tokens
 from threatscope.llm.vocabulary import UNIT, read_vocabulary, tokenizer_file
 
@@ -68,6 +68,7 @@ def test_round_trip_keeps_other_columns(spark, vocabulary):
     decoded = decode_pieces(encoded, tokenizer_file()).orderBy("doc_id").collect()
     assert [r.decoded for r in decoded] == [t or "" for t in TEXTS]
     assert [r.text for r in decoded] == TEXTS
+    assert encode_and_decode(docs, tokenizer_file()).orderBy("doc_id").collect() == decoded
     missing = spark.createDataFrame([(1, None)], "doc_id long, piece_ids array<int>")
     assert decode_pieces(missing, tokenizer_file()).first().decoded is None
 

@@ -14,12 +14,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from threatscope.llm.vocabulary import SPACE, Vocabulary, read_vocabulary
 from threatscope.llm.words import Spans
 
 # Characters encoded together; a longer text is taken alone.
-BLOCK_CHARS = 1 << 22
+BLOCK_CHARS = 1 << 21
 _NONE = np.iinfo(np.int32).min // 2
 _SPACE = ord(SPACE)
 
@@ -219,18 +220,35 @@ def _decode_batches(vocabulary):
                 offsets = np.concatenate(([0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())))
                 decoded = pa.array(texts.decode(lists.flatten().to_numpy(), offsets), pa.string())
                 decoded = pc.if_else(lists.is_null(), pa.scalar(None, pa.string()), decoded)
-                yield part.drop_columns(["piece_ids"]).append_column("decoded", decoded)
+                yield part.append_column("decoded", decoded)
 
     return run
 
 
+def _with_decoded(docs: DataFrame) -> StructType:
+    return docs.withColumn("decoded", F.lit(None).cast("string")).schema
+
+
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
-    """``encoded`` with ``decoded``, the text of its ``piece_ids``, in their place.
+    """``encoded`` with ``decoded``, the text of its ``piece_ids``.
 
     Gives back every encoded text exactly, save that a space mark (U+2581) in
     it comes back as a space and NULL as empty text. A NULL list gives NULL.
+    A column ``decoded`` is replaced.
     """
     vocabulary = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(model_file))
     plain = encoded.drop("decoded")
-    schema = plain.drop("piece_ids").withColumn("decoded", F.lit(None).cast("string")).schema
-    return plain.mapInArrow(_decode_batches(vocabulary), schema)
+    return plain.mapInArrow(_decode_batches(vocabulary), _with_decoded(plain))
+
+
+def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
+    """``docs`` with ``piece_ids`` and ``decoded``, as the two functions above give them one after the other.
+
+    One Python process does both for each task, so the ids pass to it and back
+    in small parts and never fill a second one.
+    """
+    vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(model_file))
+    encode, decode = _encode_batches(vocabulary), _decode_batches(vocabulary)
+    plain = docs.drop("piece_ids", "decoded")
+    schema = _with_decoded(plain.withColumn("piece_ids", F.lit(None).cast("array<int>")))
+    return plain.mapInArrow(lambda batches: decode(encode(batches)), schema)

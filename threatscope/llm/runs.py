@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from threatscope.llm.mixing import planned_copies
 from threatscope.llm.near_duplicates import near_duplicate_groups
 from threatscope.llm.nearest import nearest
-from threatscope.llm.piece_encoding import decode_pieces, encode_pieces
+from threatscope.llm.piece_encoding import encode_and_decode
 from threatscope.llm.repeated_lines import drop_repeated_lines
 from threatscope.llm.token_counts import count_tokens
 from threatscope.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
@@ -70,9 +70,5 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The piece ids of every document, and whether they decode to its text."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = encode_pieces(docs, tokenizer_file()).withColumn("ids", F.col("piece_ids"))
-    return decode_pieces(encoded, tokenizer_file()).select(
-        "doc_id",
-        F.col("ids").alias("piece_ids"),
-        (F.translate(F.coalesce("text", F.lit("")), "▁", " ") == F.col("decoded")).alias("round_trip"),
-    )
+    same = F.translate(F.coalesce("text", F.lit("")), "▁", " ") == F.col("decoded")
+    return encode_and_decode(docs, tokenizer_file()).select("doc_id", "piece_ids", same.alias("round_trip"))
