@@ -23,6 +23,8 @@ HALF_WINDOW = 1.5
 # Of its 64 windows, a vector at that distance lies in fewer than these once in a hundred times.
 COLLISIONS = 49
 GROWTH = 1.25
+# More than single precision can be wrong about a cosine.
+ROUGH = 1e-3
 # Vectors in one set of sorted arrays, and queries that visit it together.
 BLOCK = 16_384
 QUERIES = 2_048
@@ -54,43 +56,47 @@ def search_block(
 
     Rows with the query's own id do not count.
     """
-    norms = np.sqrt((vectors * vectors).sum(axis=1))
+    norms, query_norms = (np.sqrt((v * v).sum(axis=1)) for v in (vectors, queries))
     lines = np.random.default_rng(vectors.shape[1]).standard_normal((vectors.shape[1], LINES))
-    projected = (vectors / norms[:, None]) @ lines
-    order = np.argsort(projected, axis=0, kind="stable").astype(np.int32)
-    ranked = np.take_along_axis(projected, order, axis=0).T.copy()
-    order = order.T.copy()
-    query_norms = np.sqrt((queries * queries).sum(axis=1))
-    centres = (queries / query_norms[:, None]) @ lines
-    found = []
-    for q, query in enumerate(queries):
-        collisions = np.zeros(len(ids), dtype=np.int64)
-        compared = ids == query_ids[q]
-        low = np.array([np.searchsorted(ranked[i], centres[q, i]) for i in range(LINES)])
-        high, radius = low.copy(), 0.25
-        rows, scores = np.zeros(0, dtype=np.int64), np.zeros(0)
-        while True:
-            new = []
-            for i in range(LINES):
-                a = np.searchsorted(ranked[i], centres[q, i] - HALF_WINDOW * radius)
-                b = np.searchsorted(ranked[i], centres[q, i] + HALF_WINDOW * radius, side="right")
-                a, b = min(a, low[i]), max(b, high[i])
-                new += [order[i, a : low[i]], order[i, high[i] : b]]
-                low[i], high[i] = a, b
-            collisions += np.bincount(np.concatenate(new), minlength=len(ids))
+    unit, centres = vectors / norms[:, None], queries / query_norms[:, None]
+    projected = np.ascontiguousarray((unit @ lines).T)
+    order = np.argsort(projected, axis=1, kind="stable")
+    ranked = np.take_along_axis(projected, order, axis=1)
+    # Where each vector stands in each sorted array; a window is a range of places.
+    places = np.empty(order.shape, dtype=np.min_scalar_type(len(ids)))
+    np.put_along_axis(places, order, np.arange(len(ids), dtype=places.dtype)[None], axis=1)
+    unit, asked, centres = unit.astype(np.float32), centres.astype(np.float32), (centres @ lines).T
+    compared = ids == query_ids[:, None]
+    rows = [np.zeros(0, dtype=np.int64)] * len(queries)
+    scores = [np.zeros(0)] * len(queries)
+    unfinished, radius = np.arange(len(queries)), 0.25
+    while len(unfinished):
+        middle, half = centres[:, unfinished], HALF_WINDOW * radius
+        low = np.array([np.searchsorted(r, m) for r, m in zip(ranked, middle - half, strict=True)])
+        high = np.array([np.searchsorted(r, m, side="right") for r, m in zip(ranked, middle + half, strict=True)])
+        low, width = low.T.astype(places.dtype), (high - low).T.astype(places.dtype)
+        finished = np.zeros(len(unfinished), dtype=bool)
+        for i, q in enumerate(unfinished):
+            new = ~compared[q]
             # No two directions are further apart than 2, so then every row has its turn.
-            picked = np.flatnonzero(~compared & ((collisions >= COLLISIONS) | (radius >= 2)))
-            compared[picked] = True
-            cosines = (vectors[picked] * query).sum(axis=1) / (norms[picked] * query_norms[q])
-            rows, scores = np.concatenate([rows, picked]), np.concatenate([scores, cosines])
-            best = np.lexsort((ids[rows], -scores))[:k]
-            rows, scores = rows[best], scores[best]
+            if radius < 2:
+                # Places before the window wrap round to large numbers.
+                inside = places - low[i][:, None] < width[i][:, None]
+                new &= inside.view(np.uint8).sum(axis=0, dtype=np.uint8) >= COLLISIONS
+            picked = np.flatnonzero(new)
+            compared[q, picked] = True
+            if len(picked) > k:
+                # Single precision tells which rows cannot be among the nearest.
+                rough = unit[picked] @ asked[q]
+                picked = picked[rough >= np.partition(rough, -k)[-k] - ROUGH]
+            cosines = (vectors[picked] * queries[q]).sum(axis=1) / (norms[picked] * query_norms[q])
+            found, values = np.concatenate([rows[q], picked]), np.concatenate([scores[q], cosines])
+            best = np.lexsort((ids[found], -values))[:k]
+            rows[q], scores[q] = found[best], values[best]
             # Done when the k-th is nearer than what the windows have been made for.
-            if radius >= 2 or (len(rows) == k and 2 - 2 * scores[-1] <= radius * radius):
-                break
-            radius *= GROWTH
-        found.append((np.full(len(rows), query_ids[q]), ids[rows], scores))
-    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+            finished[i] = radius >= 2 or (len(best) == k and 2 - 2 * scores[q][-1] <= radius * radius)
+        unfinished, radius = unfinished[~finished], radius * GROWTH
+    return np.repeat(query_ids, [len(r) for r in rows]), ids[np.concatenate(rows)], np.concatenate(scores)
 
 
 def _search(k: int, vectors: pa.Table, queries: pa.Table) -> pa.Table:
