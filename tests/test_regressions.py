@@ -5,12 +5,14 @@ import glob
 from fractions import Fraction
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from threatscope.functions.timeutil import parse_utc, utc_date, utc_text
 from threatscope.operators.detectors import abnormal_volume, brute_force, port_activity, port_scans
 from threatscope.operators.rounding import round_ratio
 from threatscope.plans import jobs
+from threatscope.session import shared_table
 from threatscope.sources.csv_lines import read_logs_csv
 from threatscope.sources.partitioned import ingest_partitioned
 from threatscope.sources.schema import EXPECTED_HEADER
@@ -125,3 +127,12 @@ def test_scattered_rows_without_time_land_in_few_files(spark, scratch):
     ingest_partitioned(logs_df(spark, rows).repartition(40), f"{scratch}/landed")
     files = glob.glob(f"{scratch}/landed/**/*.parquet", recursive=True)
     assert 2 <= len(files) <= 4
+
+
+def test_shared_table_goes_when_its_block_ends(spark):
+    rows = spark.range(5)
+    with pytest.raises(ValueError), shared_table(rows, "numbers") as stored:
+        files = stored.inputFiles()
+        assert stored.count() == 5 and files
+        raise ValueError("a reader failed")
+    assert not any(Path(f.removeprefix("file://")).exists() for f in files)

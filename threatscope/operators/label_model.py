@@ -13,7 +13,6 @@ space, not on the number of rows.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IndexToString, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
@@ -22,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatscope.operators.classify import classify_attacks
+from threatscope.session import shared_table
 from threatscope.sources.schema import FLAG_COLUMNS, LOG_COLUMNS
 
 TRUSTED_LABELS = ("benign", "suspicious", "malicious")
@@ -96,10 +96,10 @@ def holdout_split(logs: DataFrame, test_percent: int = 20) -> tuple[DataFrame, D
 def train_threat_label_model(logs: DataFrame, num_features: int = 1 << 12, max_iter: int = 10, reg: float = 0.001) -> PipelineModel:
     """Fit the pipeline on the rows whose label is trusted.
 
-    The featurized training rows are persisted for the duration of the fit:
+    The featurized training rows are stored for the duration of the fit:
     the indexers and every optimizer iteration read them, and the signature
     regexes would otherwise run again on each pass. Text is hashed before
-    persisting, so the cache holds sparse vectors rather than long strings.
+    storing, so the table holds sparse vectors rather than long strings.
     """
     text = _text_stages(num_features)
     features = label_features(trusted_rows(logs))
@@ -107,12 +107,10 @@ def train_threat_label_model(logs: DataFrame, num_features: int = 1 << 12, max_i
         features = stage.transform(features)
     features = features.select(
         "threat_label", *[f"_{c}" for c in _CODED], *[f"_{f}" for f in FLAG_COLUMNS], "_log_bytes", "_bytes_missing", "_hour", "_text_vec"
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    )
+    with shared_table(features, "label-features") as features:
         fitted = Pipeline(stages=_model_stages(max_iter, reg)).fit(features)
         return PipelineModel(stages=text + fitted.stages)
-    finally:
-        features.unpersist()
 
 
 def predict_threat_labels(model: PipelineModel, logs: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """Batch jobs: each reads raw or landed logs once and writes its views.
 
-A job that writes several views from the same logs persists the one frame
-they share (spilling to executor disk when memory is short), so the logs are
-scanned and parsed once and every view sees the same input. If an executor is
-lost, Spark recomputes only the lost blocks from the immutable input. Views
+A job that writes several views from the same logs stores the one frame they
+share in the checkpoint folder while it runs, so the logs are scanned and
+parsed once, every view sees the same input and a lost executor loses none of it. Views
 that derive from other views (daily from hourly, totals from daily) are
 computed from the smaller aggregate, not from the logs again.
 """
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from threatscope.operators import reports, serving, timeline
 from threatscope.operators.classify import classified_attacks, classify_attacks
 from threatscope.operators.detectors import port_activity, port_scan_count, port_scans
+from threatscope.session import shared_table
 from threatscope.sources.csv_lines import parse_csv_lines
 from threatscope.sources.partitioned import ingest_partitioned, partition_counts
 from threatscope.sources.raw_files import read_logs_files
@@ -56,12 +56,12 @@ def _locations(roots: tuple[str, ...], name: str) -> list[str]:
 
 
 def compact_classified(classified: DataFrame) -> DataFrame:
-    """Classified logs to persist for several views.
+    """Classified logs to store for several views.
 
     The agent and path texts are most of a log row's bytes and only the
     attack rows' texts are ever written (in ``classified_attacks``); every
     other view reads flags, labels, times, addresses and bytes. Texts of
-    ``Unknown`` rows are therefore dropped before persisting.
+    ``Unknown`` rows are therefore dropped before storing.
     """
     attack = F.col("attack_type") != "Unknown"
     return classified.withColumns(
@@ -95,8 +95,7 @@ def attack_pattern_detection(source: DataFrame, roots: tuple[str, ...]) -> JobRe
     I/O errors.
     """
     classified = compact_classified(classify_attacks(log_rows(source).select(*LOG_COLUMNS)))
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with shared_table(classified, "classified") as classified:
         result = JobResult()
         outputs = {
             "classified_attacks": classified_attacks(classified).select(*CLASSIFIED_COLUMNS),
@@ -107,8 +106,6 @@ def attack_pattern_detection(source: DataFrame, roots: tuple[str, ...]) -> JobRe
         for name, df in outputs.items():
             result.views[name] = write_with_fallback(df, _locations(roots, name))
         return result
-    finally:
-        classified.unpersist()
 
 
 def port_scan_detection(source: DataFrame, roots: tuple[str, ...], threshold: int = 20) -> JobResult:
@@ -118,8 +115,7 @@ def port_scan_detection(source: DataFrame, roots: tuple[str, ...], threshold: in
     ``port_scans`` view has flat ``window_start`` and ``window_end``.
     """
     logs = log_rows(source).select("timestamp", "source_ip", "dest_ip", "protocol")
-    logs = logs.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with shared_table(logs, "connections") as logs:
         result = JobResult()
         scans = port_scans(port_activity(logs), threshold)
         result.views["port_scans"] = write_with_fallback(scans, _locations(roots, "port_scans"))
@@ -133,8 +129,6 @@ def port_scan_detection(source: DataFrame, roots: tuple[str, ...], threshold: in
         )
         log.info("port scan job: %s", result.figures)
         return result
-    finally:
-        logs.unpersist()
 
 
 def top10_malicious_ips(source: DataFrame, root: str, k: int = 10) -> JobResult:
@@ -247,16 +241,15 @@ BATCH_VIEWS = (
 def batch_views_refresh(logs: DataFrame, root: str) -> JobResult:
     """Recompute all nine batch views from one read of the landed logs.
 
-    The classified logs are persisted once (compacted, see
+    The classified logs are stored once (compacted, see
     ``compact_classified``) and materialized by one scan; every view is
     computed from that snapshot, seven of them as concurrent jobs. Then the
     daily timeline is rolled up from the stored hourly view and the attack
     summary from the stored attack rows.
     """
     spark = logs.sparkSession
-    classified = compact_classified(classify_attacks(logs.select(*LOG_COLUMNS))).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        classified.count()
+    classified = compact_classified(classify_attacks(logs.select(*LOG_COLUMNS)))
+    with shared_table(classified, "classified") as classified:
         v = write_views_concurrently(
             {
                 "classified_attacks": classified_attacks(classified).select(*CLASSIFIED_COLUMNS),
@@ -279,8 +272,6 @@ def batch_views_refresh(logs: DataFrame, root: str) -> JobResult:
             )
         )
         return JobResult(views=v)
-    finally:
-        classified.unpersist()
 
 
 def view_counts(spark: SparkSession, result: JobResult, names=BATCH_VIEWS) -> DataFrame:

@@ -8,8 +8,10 @@ folder. The setting is read from the session.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -26,3 +28,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for one run of a job under the checkpoint root."""
     return f"{checkpoint_root(spark)}/threatscope/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def shared_table(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` computed once and kept as Parquet in the checkpoint folder while several jobs read it.
+
+    Its rows survive lost executors and take no room on their disks. The
+    folder is new for each use and goes when the block ends, so nothing lazy
+    may leave the block.
+    """
+    spark = df.sparkSession
+    folder = run_folder(spark, name)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    try:
+        df.write.parquet(folder)
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -2,16 +2,16 @@
 
 The header check needs each file's first line. Rather than joining every data
 line with its header (a shuffle of all lines by file), only the files whose
-header is wrong are collected into a small frame; it is broadcast when its
-counted size allows, and data lines are tagged with a map-side join.
+header is wrong form a small frame, which adaptive execution can send to the
+data lines when it measures it to be small.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threatscope.session import shared_table
 from threatscope.sources.csv_lines import data_lines, header_is_valid, line_status, raw_fields, typed_fields
 
 
@@ -39,8 +39,7 @@ def quarantine_lines(lines: DataFrame, root: str) -> tuple[str, str]:
 
     Returns the two folders (typed logs, quarantine).
     """
-    checked = validate_csv_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with shared_table(validate_csv_lines(lines), "checked-lines") as checked:
         good = f"{root}/logs"
         bad = f"{root}/quarantine"
         (
@@ -53,5 +52,3 @@ def quarantine_lines(lines: DataFrame, root: str) -> tuple[str, str]:
             "overwrite"
         ).parquet(bad)
         return good, bad
-    finally:
-        checked.unpersist()
