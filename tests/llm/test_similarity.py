@@ -1,10 +1,17 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 
 from threatscope.llm.components import components
-from threatscope.llm.near_duplicates import _similar, drop_near_duplicates, near_duplicate_groups, word_hashes
+from threatscope.llm.near_duplicates import (
+    _similar,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    word_hashes,
+    word_parities,
+)
 from threatscope.llm.nearest import nearest
 from threatscope.llm.spot_signatures import fingerprint, likeness, signatures
 from threatscope.llm.toxicity import train_model
@@ -63,6 +70,30 @@ def test_near_duplicates(spark):
     assert near_duplicate_groups(frame.limit(0)).count() == 0
 
 
+def test_near_duplicates_made_of_shared_passages(spark, monkeypatch):
+    # So few at a time that one round is not enough.
+    monkeypatch.setattr("threatscope.llm.near_duplicates.FURTHER", 2)
+    rng = random.Random(5)
+    passages = [made_text(rng, 25) for _ in range(16)]
+    texts = [" ".join(rng.sample(passages, 6)) for _ in range(250)]
+    docs = [(i, t) for i, t in enumerate(texts)] + [(1000 + i, edited(rng, t, 1)) for i, t in enumerate(texts)]
+    groups = {r.doc_id: r.group_id for r in near_duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert [i for i in range(len(texts)) if groups[i] != groups[1000 + i]] == []
+    assert len(set(groups.values())) > 200
+
+
+def test_word_parities_bound_the_words_that_differ():
+    rng = random.Random(6)
+    texts = [made_text(rng, 200), "", None, "one"]
+    texts += [edited(rng, texts[0], n) for n in range(1, 20)]
+    bits = word_parities(pa.array(texts))
+    assert not bits[1].any() and not bits[2].any() and np.bitwise_count(bits[3]).sum() == 1
+    for text, row in zip(texts[4:], bits[4:], strict=True):
+        one, two = Counter(texts[0].split()), Counter(text.split())
+        differing = (one - two).total() + (two - one).total()
+        assert 0 < np.bitwise_count(row ^ bits[0]).sum() <= differing
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(10, 60)] + [(5, 3), (3, 5), (7, 7), (3, 99)]
     found = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
