@@ -55,6 +55,25 @@ def test_repeated_lines_equal_brute_force(spark):
     assert drop_repeated_lines(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_rows_that_repeat_a_doc_id_are_one_document(spark):
+    other = "another line that many documents share"
+    docs = [
+        (1, f"{LINE}\nfirst text of the first document"),
+        (1, f"second text of the first document\n{LINE}\n{other}"),
+        (2, f"{LINE}\n{other}"),
+        (3, f"{other}\nthird"),
+    ]
+    found = drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    # Two documents hold the first line, three the other one.
+    expected = [docs[0], (1, f"second text of the first document\n{LINE}"), (2, LINE), docs[3]]
+    assert sorted((r.doc_id, r.text) for r in found) == sorted(expected)
+    # Each row loses lines at its own places only.
+    docs = [(1, f"{LINE}\na line that only one row holds"), (1, f"another line that only one row holds\n{LINE}"), (2, LINE), (3, LINE)]
+    found = drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    expected = [(1, "a line that only one row holds"), (1, "another line that only one row holds"), (2, ""), (3, LINE)]
+    assert sorted((r.doc_id, r.text) for r in found) == sorted(expected)
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame(
         [("net", "/", "block"), ("a.net", "/en/", "allow"), ("b.com", "/x", "block"), (None, "/", "block")],

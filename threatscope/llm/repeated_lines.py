@@ -36,47 +36,54 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 3, min_chars: int
     ``n_lines`` (before dropping) and ``n_dropped``.
 
     NULL or empty text is one empty line. Text that loses nothing is returned
-    as it was, NULL included; text that loses every line becomes empty. Each
-    row counts as one document. Rows without ``doc_id`` are never the ones
-    that keep a line, unless no holder has an id: then all keep it. Columns
-    besides ``doc_id`` and ``text`` pass through.
+    as it was, NULL included; text that loses every line becomes empty. Rows
+    with the same ``doc_id`` count as one document, each row without one as
+    its own. Rows without ``doc_id`` are never the ones that keep a line,
+    unless no holder has an id: then all keep it. Columns besides ``doc_id``
+    and ``text`` pass through.
 
-    Only hashes are counted and joined, with a map-side count per hash, so a
-    line found in a third of all documents is one row per task. The texts are
-    shuffled once, to meet the positions they lose.
+    Only hashes are counted and joined, first per document and then per hash.
+    The texts are shuffled once, to meet the positions they lose.
     """
     lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    # Rows without an id are told apart by their text.
-    row = [F.col("doc_id").isNull().alias("_unnamed"), F.coalesce("doc_id", F.xxhash64("text")).alias("_row")]
+    # Rows without an id, or with the same one, are told apart by their text.
+    row = [
+        F.col("doc_id").isNull().alias("_unnamed"),
+        F.coalesce("doc_id", F.lit(0)).alias("_row"),
+        F.xxhash64("text").alias("_text"),
+    ]
     keyed = docs.select("doc_id", *row, F.transform(lines, line_key).alias("keys"))
     hashes = keyed.select(
         "doc_id",
         "_unnamed",
         "_row",
+        "_text",
         F.transform("keys", lambda k: _hashed(F.when(F.length(k) >= min_chars, k))).alias("hashes"),
     )
     repeated = staged(
         hashes.select("doc_id", F.explode(F.array_distinct("hashes")).alias("hash"))
         .where("hash is not null")
-        .groupBy("hash.a", "hash.b")
-        .agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper"))
+        .groupBy("hash.a", "hash.b", "doc_id")
+        .agg(F.count("*").alias("rows"))
+        .groupBy("a", "b")
+        .agg(F.sum(F.when(F.col("doc_id").isNull(), F.col("rows")).otherwise(1)).alias("n"), F.max("doc_id").alias("keeper"))
         .where((F.col("n") >= min_documents) & F.col("keeper").isNotNull())
         .select("a", "b", "keeper"),
         "repeated-lines",
     )
     lost = (
-        hashes.select("doc_id", "_unnamed", "_row", F.posexplode("hashes").alias("at", "hash"))
+        hashes.select("doc_id", "_unnamed", "_row", "_text", F.posexplode("hashes").alias("at", "hash"))
         .where("hash is not null")
-        .select("doc_id", "_unnamed", "_row", "at", "hash.a", "hash.b")
+        .select("doc_id", "_unnamed", "_row", "_text", "at", "hash.a", "hash.b")
         .join(repeated, ["a", "b"])
         .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
-        .groupBy("_unnamed", "_row")
+        .groupBy("_unnamed", "_row", "_text")
         .agg(F.collect_set("at").alias("_lost"))
     )
     # A column of its own, so that the text is split once and not for every line.
     joined = (
-        docs.withColumns({"_unnamed": row[0], "_row": row[1]})
-        .join(lost, ["_unnamed", "_row"], "left")
+        docs.withColumns(dict(zip(("_unnamed", "_row", "_text"), row, strict=True)))
+        .join(lost, ["_unnamed", "_row", "_text"], "left")
         .withColumn("_lines", lines)
     )
     n_lines = F.size("_lines")
