@@ -1,0 +1,43 @@
+"""Encode texts word by word, each distinct word once.
+
+No token of the tokenizers used here reaches over a single space between two
+visible characters, so what stands between two such spaces can be encoded
+alone and remembered.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable, Iterable
+
+# Visible characters only; what lies outside (other kinds of white space, the space mark) is never cut at.
+_VISIBLE = "!-~¡-ᙿ、-퟿"
+_BEFORE_WORD = re.compile(f"(?<=[{_VISIBLE}])(?= [{_VISIBLE}])")
+# Words that a task remembers, and the longest one worth it.
+REMEMBERED = 400_000
+LONGEST = 64
+
+
+def cut_words(text: str) -> list[str]:
+    """``text`` in pieces that start with their space, the first excepted."""
+    return _BEFORE_WORD.split(text)
+
+
+class KnownWords:
+    """What ``encode`` gives for words, remembered for those that are short."""
+
+    def __init__(self, encode: Callable[[list[str]], Iterable]) -> None:
+        self._encode = encode
+        self._known: dict[str, object] = {}
+
+    def of_texts(self, texts: list[list[str]]) -> list[list]:
+        """For each text, given as its words, the results word by word."""
+        if len(self._known) > REMEMBERED:
+            self._known.clear()
+        new = list(set().union(*texts).difference(self._known))
+        self._known.update(zip(new, self._encode(new), strict=True))
+        found = [list(map(self._known.__getitem__, words)) for words in texts]
+        for word in new:
+            if len(word) > LONGEST:
+                del self._known[word]
+        return found

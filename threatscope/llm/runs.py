@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from threatscope.llm.mixing import planned_copies
 from threatscope.llm.near_duplicates import near_duplicate_groups
 from threatscope.llm.nearest import nearest
+from threatscope.llm.packing import pack_documents
 from threatscope.llm.piece_encoding import encode_and_decode
 from threatscope.llm.repeated_lines import drop_repeated_lines
 from threatscope.llm.token_counts import count_tokens
+from threatscope.llm.tokenizer_alignment import align_tokenizers
 from threatscope.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
 from threatscope.llm.vocabulary import tokenizer_file
+from threatscope.llm.whitening import whiten
 from threatscope.sources.tables import load
 
 
@@ -72,3 +75,28 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
     same = F.translate(F.coalesce("text", F.lit("")), "▁", " ") == F.col("decoded")
     return encode_and_decode(docs, tokenizer_file()).select("doc_id", "piece_ids", same.alias("round_trip"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of all documents in training sequences of 1024 tokens."""
+    packed = pack_documents(load(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), capacity=1024)
+    return packed.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector along the 16 main directions of all distinct vectors, as 64ths shifted to positive numbers."""
+    entry = F.forall("embedding", lambda c: c.isNotNull() & (F.abs(c) < float("inf")) & ~F.isnan(c))
+    whole = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    vectors = load(spark, data_dir, "embeddings").where(entry).select("vec_id", whole.alias("x"))
+    return whiten(vectors, components=16).drop("x")
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer lie over each other in every document."""
+    aligned = align_tokenizers(
+        load(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    )
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
