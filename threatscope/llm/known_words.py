@@ -7,37 +7,62 @@ alone and remembered.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Callable, Iterable
+from typing import TYPE_CHECKING
+
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
 
 # Visible characters only; what lies outside (other kinds of white space, the space mark) is never cut at.
 _VISIBLE = "!-~¡-ᙿ、-퟿"
 _BEFORE_WORD = re.compile(f"(?<=[{_VISIBLE}])(?= [{_VISIBLE}])")
+_VISIBLE_ENDS = re.compile(f"[{_VISIBLE}](.*[{_VISIBLE}])?", re.DOTALL).fullmatch
 # Words that a task remembers, and the longest one worth it.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 LONGEST = 64
+# Words encoded in one call; tokenizers need a lot of memory for each.
+AT_ONCE = 2000
+
 
+def read_tokenizer(path: str) -> Tokenizer:
+    """A tokenizer that works on one core, as a task has no more."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
 
-def cut_words(text: str) -> list[str]:
-    """``text`` in pieces that start with their space, the first excepted."""
-    return _BEFORE_WORD.split(text)
+    return Tokenizer.from_file(path)
 
 
 class KnownWords:
-    """What ``encode`` gives for words, remembered for those that are short."""
+    """What ``encode`` gives for words with the space before them, remembered for those that are short."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable]) -> None:
+    def __init__(self, encode: Callable[[list[str]], Iterable], leading_space: bool = False) -> None:
         self._encode = encode
+        self._leading_space = leading_space
         self._known: dict[str, object] = {}
 
-    def of_texts(self, texts: list[list[str]]) -> list[list]:
-        """For each text, given as its words, the results word by word."""
+    def _all(self, words: list[str]) -> list:
+        return [found for i in range(0, len(words), AT_ONCE) for found in self._encode(words[i : i + AT_ONCE])]
+
+    def of_texts(self, texts: list[str]) -> list[list]:
+        """For each text the results word by word; with ``leading_space`` as if a space stood before the text."""
+        split = [text.split(" ") for text in texts]
         if len(self._known) > REMEMBERED:
             self._known.clear()
-        new = list(set().union(*texts).difference(self._known))
-        self._known.update(zip(new, self._encode(new), strict=True))
-        found = [list(map(self._known.__getitem__, words)) for words in texts]
+        new = set().union(*split).difference(self._known)
+        whole = [word for word in new if _VISIBLE_ENDS(word)]
+        self._known.update(dict.fromkeys(new))
+        self._known.update(zip(whole, self._all([" " + word for word in whole]), strict=True))
+        results = [list(map(self._known.__getitem__, words)) for words in split]
+        if not self._leading_space:
+            for found, first in zip(results, self._all([words[0] for words in split]), strict=True):
+                found[0] = found[0] and first
+        for i, found in enumerate(results):
+            if None in found:
+                # Some space has another one, or no visible character, beside it.
+                results[i] = self._all(_BEFORE_WORD.split(" " * self._leading_space + texts[i]))
         for word in new:
             if len(word) > LONGEST:
                 del self._known[word]
-        return found
+        return results

@@ -10,6 +10,7 @@ are full, and nearly all short documents stay whole.
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -20,14 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from threatscope.llm.known_words import KnownWords, cut_words
+from threatscope.llm.known_words import KnownWords, read_tokenizer
 
 # Windows filled together; more make better partitions, fewer need less memory.
 GROUP_WINDOWS = 256
 # Characters of text encoded together.
-BLOCK_CHARS = 1 << 21
+BLOCK_CHARS = 1 << 20
 # Ids are stored as little-endian 32-bit numbers.
 ID_BYTES = 4
+_ID_TYPE = "I"
 
 
 def differencing(sizes: list[int], windows: int) -> np.ndarray:
@@ -189,21 +191,22 @@ _ARROW = pa.schema([(f.name, pa.binary() if f.name == "ids" else pa.int64()) for
 
 def text_encoder(tokenizer_file: str) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their ids, by a byte-level tokenizer of the tokenizers library."""
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer = read_tokenizer(tokenizer_file)
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
     def encode(texts: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array(_ID_TYPE, e.ids).tobytes() for e in found]
 
     words = KnownWords(encode)
 
     def encode_texts(texts: list[str]) -> list[bytes]:
-        # White space next to a special token is split in another way, so such texts stay whole.
-        split = [[t] if any(s in t for s in special) else cut_words(t) for t in texts]
-        return [b"".join(parts) for parts in words.of_texts(split)]
+        found = list(map(b"".join, words.of_texts(texts)))
+        for i, text in enumerate(texts):
+            # White space next to a special token is split in another way.
+            if any(s in text for s in special):
+                found[i] = encode([text])[0]
+        return found
 
     return encode_texts
 

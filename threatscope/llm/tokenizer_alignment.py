@@ -12,7 +12,6 @@ from __future__ import annotations
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatscope.llm.columns import staged
-from threatscope.llm.known_words import KnownWords, cut_words
+from threatscope.llm.known_words import KnownWords, read_tokenizer
 
 # Characters of text in a chunk, whose distinct pairs are counted together.
 CHUNK_CHARS = 1 << 23
@@ -61,9 +60,7 @@ def read_tokenizers(byte_level_file: str, piece_file: str) -> Tokenizers:
     Strings of special tokens inside texts are plain text to both.
     """
     import sentencepiece
-    from tokenizers import Tokenizer
-
-    first = Tokenizer.from_file(byte_level_file)
+    first = read_tokenizer(byte_level_file)
     first.encode_special_tokens = True
     letters = byte_letters()
     special = first.get_added_tokens_decoder()
@@ -80,7 +77,7 @@ def read_tokenizers(byte_level_file: str, piece_file: str) -> Tokenizers:
             plain = not (second.is_control(i) or second.is_unknown(i))
             bytes_b.append(piece.replace("▁", " ").encode() if plain else b"")
     return Tokenizers(
-        lambda words: [e.ids for e in first.encode_batch(words, add_special_tokens=False)],
+        lambda words: [e.ids for e in first.encode_batch_fast(words, add_special_tokens=False)],
         # This library puts a space before each text itself.
         lambda words: second.encode([w[1:] for w in words], num_threads=1),
         bytes_a,
@@ -88,7 +85,8 @@ def read_tokenizers(byte_level_file: str, piece_file: str) -> Tokenizers:
     )
 
 
-class Aligned(NamedTuple):
+@dataclass(frozen=True, eq=False, slots=True)
+class Aligned:
     """A word's tokens: their numbers, its groups as text, and the pair of each link."""
 
     n_a: int
@@ -123,26 +121,30 @@ def align_tokens(a: list[int], b: list[int], lengths_a: list[int], lengths_b: li
     return Aligned(len(a), len(b), len(groups), ";".join(groups), array("q", pairs).tobytes())
 
 
+# Stands for a word that a tokenizer changes.
+CHANGED = Aligned(0, 0, 0, "", b"")
+
+
 class Aligner:
     """Aligns the tokens of texts."""
 
     def __init__(self, tokenizers: Tokenizers) -> None:
         self._both = tokenizers
-        self._words = KnownWords(self._align)
+        self._words = KnownWords(self._align, leading_space=True)
 
-    def _align(self, words: list[str]) -> Iterator[Aligned | None]:
+    def _align(self, words: list[str]) -> Iterator[Aligned]:
         both = self._both
         for word, a, b in zip(words, both.encode_a(words), both.encode_b(words), strict=True):
             parts_a, parts_b = list(map(both.bytes_a.__getitem__, a)), list(map(both.bytes_b.__getitem__, b))
             if b"".join(parts_a) == word.encode() == b"".join(parts_b):
                 yield align_tokens(a, b, list(map(len, parts_a)), list(map(len, parts_b)))
             else:
-                yield None
+                yield CHANGED
 
     def of_texts(self, texts: list[str | None]) -> list[list[Aligned]]:
         """For each text its words' tokens; none if the text is empty or either side's bytes differ from it."""
-        found = self._words.of_texts([cut_words(" " + t) if t else [] for t in texts])
-        return [[] if None in words else words for words in found]
+        found = self._words.of_texts([t or "" for t in texts])
+        return [[] if not t or CHANGED in words else words for t, words in zip(texts, found, strict=True)]
 
 
 class _Chunk:
