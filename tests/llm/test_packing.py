@@ -4,13 +4,14 @@ from collections import Counter, defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from threatscope.llm.packing import differencing, pack_documents, text_encoder
+from threatscope.llm.byte_level import ByteLevelTokenizer
+from threatscope.llm.packing import differencing, pack_documents
 from threatscope.llm.vocabulary import tokenizer_file
 
 # Texts are made up for the test; the special token's name stands in one of them.
 TEXTS = [
     None, "", "one", "two  spaces \n and lines\n\n", "  x", "end <|endoftext|>  here", "größer 你好 世界", "\xa0 \x85 odd", "tab\tand   ",
-    "a b▁c d", "w" * 5000,
+    "a b▁c d", "w" * 5000, " " * 3000 + "x",
 ]
 
 
@@ -18,12 +19,13 @@ def made_up_words(rng, n):
     return " ".join("".join(rng.choices("abcdefgh", k=rng.randrange(1, 7))) for _ in range(n))
 
 
-def test_words_encode_as_whole_texts_do():
+def test_both_tokenizer_libraries_give_the_same_ids():
     rng = random.Random(1)
     texts = [t or "" for t in TEXTS] + ["".join(rng.choices("ab '1.\n\t 你　", k=60)) for _ in range(500)]
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
-    whole = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes() for t in texts]
-    assert text_encoder(tokenizer_file("byte_bpe_50k.json"))(texts) == whole
+    quick = ByteLevelTokenizer(tokenizer_file("byte_bpe_50k.json"))
+    for text in texts:
+        assert quick.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_differencing_gives_nearly_equal_windows():
@@ -41,8 +43,8 @@ def test_packed_documents_hold_every_id_once(spark):
     docs = [(i, t) for i, t in enumerate(TEXTS)] + [(0, "again"), (None, "no id")]
     docs += [(100 + i, made_up_words(rng, rng.randrange(1, 900))) for i in range(150)]
     frame = spark.createDataFrame([(i, t, "x") for i, t in docs], "doc_id long, text string, start string").repartition(3)
-    encode = text_encoder(tokenizer_file("byte_bpe_50k.json"))
-    expected = Counter((i, encode([t or ""])[0] + bytes(4)) for i, t in docs)
+    encode = ByteLevelTokenizer(tokenizer_file("byte_bpe_50k.json")).encode
+    expected = Counter((i, encode(t or "").astype("<u4").tobytes() + bytes(4)) for i, t in docs)
     windows, texts = defaultdict(list), defaultdict(list)
     rows = pack_documents(frame, tokenizer_file("byte_bpe_50k.json"), capacity=256).collect()
     for r in rows:

@@ -10,8 +10,7 @@ are full, and nearly all short documents stay whole.
 from __future__ import annotations
 
 import heapq
-from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,15 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from threatscope.llm.known_words import KnownWords, read_tokenizer
+from threatscope.llm.byte_level import ByteLevelTokenizer
 
 # Windows filled together; more make better partitions, fewer need less memory.
 GROUP_WINDOWS = 256
-# Characters of text encoded together.
-BLOCK_CHARS = 1 << 20
 # Ids are stored as little-endian 32-bit numbers.
 ID_BYTES = 4
-_ID_TYPE = "I"
 
 
 def differencing(sizes: list[int], windows: int) -> np.ndarray:
@@ -189,46 +185,17 @@ PIECES = StructType(
 _ARROW = pa.schema([(f.name, pa.binary() if f.name == "ids" else pa.int64()) for f in PIECES])
 
 
-def text_encoder(tokenizer_file: str) -> Callable[[list[str]], list[bytes]]:
-    """A function from texts to their ids, by a byte-level tokenizer of the tokenizers library."""
-    tokenizer = read_tokenizer(tokenizer_file)
-    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-
-    def encode(texts: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array(_ID_TYPE, e.ids).tobytes() for e in found]
-
-    words = KnownWords(encode)
-
-    def encode_texts(texts: list[str]) -> list[bytes]:
-        found = list(map(b"".join, words.of_texts(texts)))
-        for i, text in enumerate(texts):
-            # White space next to a special token is split in another way.
-            if any(s in text for s in special):
-                found[i] = encode([text])[0]
-        return found
-
-    return encode_texts
-
-
 def _pack_batches(tokenizer_file: str, capacity: int, end_id: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = text_encoder(tokenizer_file)
+        tokenizer = ByteLevelTokenizer(tokenizer_file)
         end = np.array([end_id], dtype="<u4").tobytes()
         # Window numbers of a task start where those of no other task can reach.
         packer = Packer(capacity, TaskContext.get().partitionId() << 40)
         for batch in batches:
-            doc_ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").fill_null("").to_pylist()
-            start = size = 0
-            for stop, text in enumerate(texts, start=1):
-                size += len(text)
-                if size < BLOCK_CHARS and stop < len(texts):
-                    continue
-                for doc_id, ids in zip(doc_ids[start:stop], encode(texts[start:stop]), strict=True):
-                    packer.add(doc_id, ids + end)
-                    if packer.is_full():
-                        yield pa.RecordBatch.from_pydict(packer.take(last=False), schema=_ARROW)
-                start, size = stop, 0
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+                packer.add(doc_id, tokenizer.encode(text.as_py() or "").astype("<u4").tobytes() + end)
+                if packer.is_full():
+                    yield pa.RecordBatch.from_pydict(packer.take(last=False), schema=_ARROW)
         yield pa.RecordBatch.from_pydict(packer.take(last=True), schema=_ARROW)
 
     return run
