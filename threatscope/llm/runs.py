@@ -95,8 +95,10 @@ def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a piece tokenizer lie over each other in every document."""
-    aligned = align_tokenizers(
-        load(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
-    )
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return aligned.withColumn("groups_sha256", digest).drop("groups")
+    return align_tokenizers(
+        load(spark, data_dir, "documents"),
+        tokenizer_file("byte_bpe_50k.json"),
+        tokenizer_file("piece_bpe_32k.model"),
+        groups=digest,
+    ).withColumnRenamed("groups", "groups_sha256")

@@ -9,33 +9,34 @@ chunk of documents sends a pair once, with its number of documents.
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threatscope.llm.byte_level import ByteLevelTokenizer
 from threatscope.llm.columns import staged
-from threatscope.llm.known_words import KnownWords, read_tokenizer
 
 # Characters of text in a chunk, whose distinct pairs are counted together.
 CHUNK_CHARS = 1 << 23
-# Characters of text encoded together.
+# Characters of text aligned together.
 BLOCK_CHARS = 1 << 20
 # A pair is a number: the first id times this, plus the second id.
 _PAIR = 1 << 32
+# Ids written as text with the sign after them have at most this many bytes.
+_ID_WIDTH = 8
 
 
 @dataclass(frozen=True)
 class Tokenizers:
-    """Two tokenizers: functions from words to lists of ids, and the bytes of every id."""
+    """Two tokenizers: functions from a text to its ids, and the bytes of every id."""
 
-    encode_a: Callable[[list[str]], list[list[int]]]
-    encode_b: Callable[[list[str]], list[list[int]]]
+    encode_a: Callable[[str], np.ndarray]
+    encode_b: Callable[[str], np.ndarray]
     bytes_a: list[bytes]
     bytes_b: list[bytes]
 
@@ -47,26 +48,14 @@ class Tokenizers:
         return np.array([ids.get(text, -1) for text in self.bytes_a])
 
 
-def byte_letters() -> dict[str, int]:
-    """The letter that byte-level vocabularies write for each byte."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
 def read_tokenizers(byte_level_file: str, piece_file: str) -> Tokenizers:
-    """A byte-level tokenizer of the tokenizers library and a SentencePiece model.
+    """A byte-level tokenizer and a SentencePiece model; both put a space before each text.
 
     Strings of special tokens inside texts are plain text to both.
     """
     import sentencepiece
-    first = read_tokenizer(byte_level_file)
-    first.encode_special_tokens = True
-    letters = byte_letters()
-    special = first.get_added_tokens_decoder()
-    bytes_a = [
-        b"" if i in special else bytes(letters[c] for c in first.id_to_token(i)) for i in range(first.get_vocab_size())
-    ]
+
+    first = ByteLevelTokenizer(byte_level_file, special_as_text=True)
     second = sentencepiece.SentencePieceProcessor(model_file=piece_file)
     bytes_b = []
     for i in range(second.get_piece_size()):
@@ -77,97 +66,134 @@ def read_tokenizers(byte_level_file: str, piece_file: str) -> Tokenizers:
             plain = not (second.is_control(i) or second.is_unknown(i))
             bytes_b.append(piece.replace("▁", " ").encode() if plain else b"")
     return Tokenizers(
-        lambda words: [e.ids for e in first.encode_batch_fast(words, add_special_tokens=False)],
-        # This library puts a space before each text itself.
-        lambda words: second.encode([w[1:] for w in words], num_threads=1),
-        bytes_a,
+        lambda text: first.encode(" " + text),
+        lambda text: np.array(second.encode(text, num_threads=1), dtype=np.uint32),
+        first.token_bytes,
         bytes_b,
     )
 
 
-@dataclass(frozen=True, eq=False, slots=True)
-class Aligned:
-    """A word's tokens: their numbers, its groups as text, and the pair of each link."""
-
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    pairs: bytes
-
-
-def align_tokens(a: list[int], b: list[int], lengths_a: list[int], lengths_b: list[int]) -> Aligned:
-    """Lay two ways to split the same bytes over each other, given the length of each token."""
-    if lengths_a == lengths_b:
-        groups = [f"{x}|{y}" for x, y in zip(a, b, strict=True)]
-        pairs = [x * _PAIR + y for x, y in zip(a, b, strict=True)]
-        return Aligned(len(a), len(b), len(a), ";".join(groups), array("q", pairs).tobytes())
-    pairs, groups, group_a, group_b = [], [], "", ""
-    rest_b = zip(b, lengths_b, strict=True)
-    # Bytes of the second side's open token that the first side has not reached.
-    left = 0
-    for x, length in zip(a, lengths_a, strict=True):
-        group_a = f"{group_a},{x}" if group_a else str(x)
-        while length:
-            if not left:
-                y, left = next(rest_b)
-                group_b = f"{group_b},{y}" if group_b else str(y)
-            pairs.append(x * _PAIR + y)
-            shared = min(length, left)
-            length, left = length - shared, left - shared
-        if not left:
-            groups.append(f"{group_a}|{group_b}")
-            group_a = group_b = ""
-    return Aligned(len(a), len(b), len(groups), ";".join(groups), array("q", pairs).tobytes())
-
-
-# Stands for a word that a tokenizer changes.
-CHANGED = Aligned(0, 0, 0, "", b"")
-
+def _id_texts(size: int, signs: str) -> np.ndarray:
+    """Rows of bytes: every id below ``size`` followed by the first sign, then all again with the next."""
+    texts = np.array([f"{i}{sign}" for sign in signs for i in range(size)], dtype=f"S{_ID_WIDTH}")
+    return texts.view(np.uint8).reshape(-1, _ID_WIDTH)
 
-class Aligner:
-    """Aligns the tokens of texts."""
 
-    def __init__(self, tokenizers: Tokenizers) -> None:
-        self._both = tokenizers
-        self._words = KnownWords(self._align, leading_space=True)
+@dataclass
+class Block:
+    """Aligned texts. Pairs are listed text by text, each once, with its links in the text."""
 
-    def _align(self, words: list[str]) -> Iterator[Aligned]:
-        both = self._both
-        for word, a, b in zip(words, both.encode_a(words), both.encode_b(words), strict=True):
-            parts_a, parts_b = list(map(both.bytes_a.__getitem__, a)), list(map(both.bytes_b.__getitem__, b))
-            if b"".join(parts_a) == word.encode() == b"".join(parts_b):
-                yield align_tokens(a, b, list(map(len, parts_a)), list(map(len, parts_b)))
-            else:
-                yield CHANGED
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
+    groups: list[str]
+    text: np.ndarray
+    pairs: np.ndarray
+    links: np.ndarray
 
-    def of_texts(self, texts: list[str | None]) -> list[list[Aligned]]:
-        """For each text its words' tokens; none if the text is empty or either side's bytes differ from it."""
-        found = self._words.of_texts([t or "" for t in texts])
-        return [[] if not t or CHANGED in words else words for t, words in zip(texts, found, strict=True)]
 
+class Aligner:
+    """Lays the tokens of both tokenizers over each other, for many texts at once."""
 
+    def __init__(self, tokenizers: Tokenizers) -> None:
+        self._both = tokenizers
+        self._lengths_a, self._lengths_b = (
+            np.array(list(map(len, known)), dtype=np.int64) for known in (tokenizers.bytes_a, tokenizers.bytes_b)
+        )
+        self._texts_a, self._texts_b = _id_texts(len(self._lengths_a), ",|"), _id_texts(len(self._lengths_b), ",;")
+
+    def _encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Both sides' ids; none if the text is empty or a side's bytes differ from it."""
+        none = np.zeros(0, dtype=np.uint32)
+        if not text:
+            return none, none
+        a, b = self._both.encode_a(text), self._both.encode_b(text)
+        whole = b" " + text.encode()
+        # A byte-level tokenizer can lose bytes, but not change them.
+        same = self._lengths_a[a].sum() == len(whole) and b"".join(map(self._both.bytes_b.__getitem__, b.tolist())) == whole
+        return (a, b) if same else (none, none)
+
+    def _group_texts(self, a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All groups written one after another, and where each second-side token's text ends."""
+        # A group's first-side tokens come first, then its second-side ones.
+        at_a = np.arange(len(a)) + np.searchsorted(group_b, group_a, "left")
+        at_b = np.arange(len(b)) + np.searchsorted(group_a, group_b, "right")
+        letters = np.zeros((len(a) + len(b), _ID_WIDTH), dtype=np.uint8)
+        # The last token of a side in its group has another sign after it.
+        letters[at_a] = self._texts_a[a + len(self._lengths_a) * (np.diff(group_a, append=-1) != 0)]
+        letters[at_b] = self._texts_b[b + len(self._lengths_b) * (np.diff(group_b, append=-1) != 0)]
+        written = letters != 0
+        return letters[written], np.cumsum(written.sum(axis=1))[at_b]
+
+    def align(self, texts: list[str | None]) -> Block:
+        encoded = [self._encode(text) for text in texts]
+        n_a, n_b = (np.array([len(side[k]) for side in encoded], dtype=np.int64) for k in (0, 1))
+        a, b = (np.concatenate([side[k] for side in encoded]).astype(np.int64) for k in (0, 1))
+        ends_a, ends_b = np.cumsum(self._lengths_a[a]), np.cumsum(self._lengths_b[b])
+        # Every stretch up to the next end of a token lies in one token of each side.
+        stops = np.sort(np.concatenate((ends_a, ends_b)), kind="stable")
+        twice = np.diff(stops, append=-1) == 0
+        both_end, stops = stops[twice], stops[~twice]
+        in_a = np.searchsorted(ends_a, stops)
+        pairs = a[in_a] * _PAIR + b[np.searchsorted(ends_b, stops)]
+        text = np.repeat(np.arange(len(texts)), n_a)[in_a]
+        group_a, group_b = np.searchsorted(both_end, ends_a), np.searchsorted(both_end, ends_b)
+        written, text_ends = self._group_texts(a, b, group_a, group_b)
+        last_a, last_b = np.cumsum(n_a), np.cumsum(n_b)
+        groups, begin, all_groups = [], 0, written.tobytes()
+        for last, count in zip(last_b.tolist(), n_b.tolist(), strict=True):
+            end = int(text_ends[last - 1]) if count else begin
+            groups.append(all_groups[begin : max(end - 1, begin)].decode())
+            begin = end
+        known = np.concatenate(([0], group_a + 1))
+        n_groups = np.diff(known[last_a], prepend=0)
+        order = np.lexsort((pairs, text))
+        text, pairs = text[order], pairs[order]
+        first = np.flatnonzero(np.diff(text, prepend=-1) | np.diff(pairs, prepend=-1))
+        return Block(n_a, n_b, n_groups, groups, text[first], pairs[first], np.diff(first, append=len(pairs)))
+
+
+def _lists(values: np.ndarray, text: np.ndarray, texts: int) -> pa.Array:
+    """For each text a list of its values."""
+    offsets = np.searchsorted(text, np.arange(texts + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(np.int32)))
+
+
+@dataclass
 class _Chunk:
-    """Pairs of a run of documents, and how many of these hold each."""
-
-    def __init__(self, number: int) -> None:
-        self.number, self.chars = number, 0
-        self._places: dict[int, int] = {}
-        self._docs: list[int] = []
-
-    def places(self, pairs: np.ndarray) -> list[int]:
-        """Where in this chunk's list each of a document's distinct pairs stands."""
-        found = []
-        for pair in pairs.tolist():
-            place = self._places.setdefault(pair, len(self._docs))
-            if place == len(self._docs):
-                self._docs.append(0)
-            self._docs[place] += 1
-            found.append(place)
-        return found
-
-    def row(self) -> dict[str, object]:
-        return {"chunk": self.number, "pairs": list(self._places), "pair_docs": self._docs}
+    """Aligned blocks of a run of documents, and the pairs that are not in the vector of same bytes."""
+
+    number: int
+    chars: int = 0
+    doc_ids: list[list[int | None]] = field(default_factory=list)
+    blocks: list[Block] = field(default_factory=list)
+
+    def batches(self, same_bytes: np.ndarray, same_docs: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Rows of the documents, then one of the other pairs with their documents; adds to ``same_docs``."""
+        same = [same_bytes[block.pairs // _PAIR] == block.pairs % _PAIR for block in self.blocks]
+        others = [block.pairs[~s] for block, s in zip(self.blocks, same, strict=True)]
+        pairs, places, docs = np.unique(
+            np.concatenate([*others, np.zeros(0, dtype=np.int64)]), return_inverse=True, return_counts=True
+        )
+        begin = 0
+        for ids, block, s, other in zip(self.doc_ids, self.blocks, same, others, strict=True):
+            first, n = block.pairs[s] // _PAIR, len(ids)
+            same_docs += np.bincount(first, minlength=len(same_docs))
+            place, begin = places[begin : begin + len(other)], begin + len(other)
+            yield _rows(
+                n,
+                chunk=pa.repeat(pa.scalar(self.number, pa.int64()), n),
+                doc_id=pa.array(ids, pa.int64()),
+                n_a=pa.array(block.n_a),
+                n_b=pa.array(block.n_b),
+                n_groups=pa.array(block.n_groups),
+                groups=pa.array(block.groups, pa.string()),
+                same=_lists(first, block.text[s], n),
+                same_links=_lists(block.links[s], block.text[s], n),
+                other=_lists(place, block.text[~s], n),
+                other_links=_lists(block.links[~s], block.text[~s], n),
+            )
+        yield _rows(1, chunk=pa.array([self.number]), pairs=pa.array([pairs]), pair_docs=pa.array([docs]))
 
 
 _LONGS, _INTS = pa.list_(pa.int64()), pa.list_(pa.int32())
@@ -178,13 +204,18 @@ _LINKED = pa.schema(
         ("groups", pa.string()), ("same", _INTS), ("same_links", _INTS), ("other", _INTS), ("other_links", _INTS),
         ("pairs", _LONGS), ("pair_docs", _LONGS), ("same_docs", _LONGS),
     ]
-)
+)
 _LINKED_SQL = (
     "chunk long, doc_id long, n_a long, n_b long, n_groups long, groups string, same array<int>, same_links array<int>,"
     " other array<int>, other_links array<int>, pairs array<long>, pair_docs array<long>, same_docs array<long>"
 )
 
 
+def _rows(n: int, **columns: pa.Array) -> pa.RecordBatch:
+    """``n`` rows of the linked table; columns not given are NULL."""
+    return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(n, f.type)) for f in _LINKED], schema=_LINKED)
+
+
 def _link_batches(byte_level_file: str, piece_file: str):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = read_tokenizers(byte_level_file, piece_file)
@@ -198,34 +229,15 @@ def _link_batches(byte_level_file: str, piece_file: str):
                 size += len(text or "")
                 if size < BLOCK_CHARS and stop < len(texts):
                     continue
-                rows = []
-                for doc_id, words in zip(ids[start:stop], aligner.of_texts(texts[start:stop]), strict=True):
-                    links = np.frombuffer(b"".join([w.pairs for w in words]), dtype=np.int64)
-                    pairs, counts = np.unique(links, return_counts=True)
-                    first = pairs // _PAIR
-                    same = same_bytes[first] == pairs % _PAIR
-                    same_docs[first[same]] += 1
-                    rows.append(
-                        {
-                            "chunk": chunk.number,
-                            "doc_id": doc_id,
-                            "n_a": sum([w.n_a for w in words]),
-                            "n_b": sum([w.n_b for w in words]),
-                            "n_groups": sum([w.n_groups for w in words]),
-                            "groups": ";".join([w.groups for w in words]),
-                            "same": first[same],
-                            "same_links": counts[same],
-                            "other": chunk.places(pairs[~same]),
-                            "other_links": counts[~same],
-                        }
-                    )
+                chunk.doc_ids.append(ids[start:stop])
+                chunk.blocks.append(aligner.align(texts[start:stop]))
                 chunk.chars += size
                 start, size = stop, 0
                 if chunk.chars >= CHUNK_CHARS:
-                    rows.append(chunk.row())
+                    yield from chunk.batches(same_bytes, same_docs)
                     chunk = _Chunk(chunk.number + 1)
-                yield pa.RecordBatch.from_pylist(rows, schema=_LINKED)
-        yield pa.RecordBatch.from_pylist([chunk.row(), {"same_docs": same_docs}], schema=_LINKED)
+        yield from chunk.batches(same_bytes, same_docs)
+        yield _rows(1, same_docs=pa.array([same_docs]))
 
     return run
 
@@ -260,7 +272,7 @@ def _count_chunk(same_docs: np.ndarray, best_docs: np.ndarray):
     return run
 
 
-def align_tokenizers(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
+def align_tokenizers(docs: DataFrame, byte_level_file: str, piece_file: str, groups: Column | None = None) -> DataFrame:
     """How the tokens of two tokenizers lie over each other in each row of ``docs`` (doc_id, text).
 
     A space is put before each text. ``n_a`` and ``n_b`` count tokens,
@@ -269,13 +281,17 @@ def align_tokenizers(docs: DataFrame, byte_level_file: str, piece_file: str) ->
     ids is the number of rows of ``docs`` that link it. ``count_sum`` adds
     these up over the row's links, and ``n_best`` counts the links whose pair
     is the most frequent one of its first id, ties included. ``groups`` holds
-    the ids: ``1,2|3;4|5,6``.
+    the ids: ``1,2|3;4|5,6``. It is longer than the text itself; an expression
+    over it, given as ``groups``, is worked out at once and kept in its place.
 
     A text that is NULL or empty, or that either tokenizer changes, has zeros
     and an empty ``groups``. Rows that repeat a ``doc_id`` count for
     themselves.
     """
-    linked = staged(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_link_batches(byte_level_file, piece_file), _LINKED_SQL), "linked-tokens")
+    linked = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_link_batches(byte_level_file, piece_file), _LINKED_SQL)
+    if groups is not None:
+        linked = linked.withColumn("groups", groups.cast("string"))
+    linked = staged(linked, "linked-tokens")
     entries = linked.where("pairs is not null").select(
         "chunk", F.posexplode(F.arrays_zip("pairs", "pair_docs")).alias("place", "entry")
     )
