@@ -72,7 +72,7 @@ def test_near_duplicates(spark):
 
 def test_near_duplicates_made_of_shared_passages(spark, monkeypatch):
     # So few at a time that one round is not enough.
-    monkeypatch.setattr("threatscope.llm.near_duplicates.FURTHER", 2)
+    monkeypatch.setattr("threatscope.llm.near_duplicates.SMALL_BUCKET", 2)
     rng = random.Random(5)
     passages = [made_text(rng, 25) for _ in range(16)]
     texts = [" ".join(rng.sample(passages, 6)) for _ in range(250)]
@@ -159,3 +159,21 @@ def test_toxicity_model_finds_plain_and_disguised_insults():
     assert (model.score_texts([None, "", "1234 !!", "a harmless text"]) < 0.5).all()
     assert (train_model([], np.array([])).score_texts(["any"]) < 0.5).all()
     assert (train_model(["one", None], np.array([True, True])).score_texts(["any"]) < 0.5).all()
+
+
+def test_toxicity_model_reads_every_script():
+    # Insults and texts are made up for the test; the last one is Latin, met in full width later.
+    rng = random.Random(7)
+    insults = ["блоргхедин", "바보쟁이멍", "γκρουμπλος", "snivelwart"]
+
+    def text(letters, insult=None):
+        words = ["".join(rng.choices(letters, k=rng.randrange(2, 7))) for _ in range(40)]
+        return " ".join([*words, insult] if insult else words)
+
+    scripts = ["абвгдежзиклмнопрст", "가나다라마바사아자차카타파하", "αβγδεζηθικλμνοπρστ", "abcdefghiklmnoprst"]
+    labels = [i % 3 == 0 for i in range(900)]
+    texts = [text(scripts[i % 4], insults[i % 4] if toxic else None) for i, toxic in enumerate(labels)]
+    model = train_model(texts, np.array(labels))
+    wide = "".join(chr(ord(c) + 0xFEE0) for c in insults[-1])
+    assert (model.score_texts([*insults, wide, text(scripts[1], insults[1])]) >= 0.5).all()
+    assert (model.score_texts([text(s) for s in scripts for _ in range(20)] + ["你好世界", "🎉"]) < 0.5).mean() > 0.97
