@@ -47,19 +47,38 @@ _EDGE, _OTHER = 0, 31
 _TRIPLES = 32**3
 
 
+def _hashed(points: np.ndarray) -> np.ndarray:
+    """Codes 1 to 29 for letters that are not Latin; few words of any two scripts get the same ones."""
+    return ((points.astype(np.uint64) * np.uint64(2654435761) >> np.uint64(12)) % np.uint64(29) + np.uint64(1)).astype(np.uint8)
+
+
 def _letter_codes() -> np.ndarray:
     """Codes 1 to 29 for letters, case and accents ignored; 31 for white space, 0 for the rest."""
-    codes = np.zeros(0x3000, dtype=np.uint8)
+    codes = _hashed(np.arange(0x3000))
     for c in range(len(codes)):
         if chr(c).isspace():
             codes[c] = _OTHER
-        elif chr(c).isalpha():
+        elif not chr(c).isalpha():
+            codes[c] = 0
+        else:
             plain = unicodedata.normalize("NFKD", chr(c).lower())[0]
-            codes[c] = string.ascii_lowercase.find(plain) + 1 if plain in string.ascii_lowercase else 27 + c % 3
+            codes[c] = string.ascii_lowercase.find(plain) + 1 or codes[ord(chr(c).lower()[0]) % len(codes)]
     return codes
 
 
 _CODES = _letter_codes()
+# Where letters stand above the table: kana to Hangul, compatibility ideographs, old scripts, rare ideographs.
+_HIGH_LETTERS = ((0x3041, 0xD7FF), (0xF900, 0xFAFF), (0x10000, 0x1CFFF), (0x20000, 0x3FFFF))
+
+
+def _codes(points: np.ndarray) -> np.ndarray:
+    """The code of each character."""
+    codes = _CODES[np.minimum(points, len(_CODES) - 1)]
+    high = np.flatnonzero(points >= len(_CODES))
+    if len(high):
+        p = points[high]
+        codes[high] = np.where(np.any([(p >= first) & (p <= last) for first, last in _HIGH_LETTERS], axis=0), _hashed(p), 0)
+    return codes
 
 
 def letter_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -67,11 +86,13 @@ def letter_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.nd
 
     Returns the codes, the place of each word's first edge, and the text of
     each word. What is no letter is skipped inside words, and single letters
-    in a row are read as one word.
+    in a row are read as one word. Full-width and other variants of letters
+    are read as the plain ones, Korean syllables as their single letters.
     """
+    texts = [t if not t or t.isascii() else unicodedata.normalize("NFKD", t) for t in texts]
     joined = "".join((t or "") + "\n" for t in texts)
     points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    codes = _CODES[np.minimum(points, len(_CODES) - 1)]
+    codes = _codes(points)
     text = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t or "") + 1 for t in texts])
     seen = np.flatnonzero(codes)
     codes, text = codes[seen], text[seen]
@@ -218,18 +239,21 @@ class ToxicityModel:
 
 def telling_places(codes: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Where in toxic documents a string of ``GRAM`` letters starts that others hardly have."""
-    wide = codes.astype(np.int64)
-    n = len(wide) - GRAM + 1
+    n = len(codes) - GRAM + 1
     if n <= 0 or not toxic.any():
         return np.zeros(0, dtype=np.int64)
-    grams = sum(wide[i : n + i] << (5 * (GRAM - 1 - i)) for i in range(GRAM))
+    # 32-bit numbers and one document at a time: this runs beside Spark's driver.
+    grams = np.zeros(n, dtype=np.int32)
+    for i in range(GRAM):
+        grams = (grams << 5) | codes[i : n + i]
     # No edge inside, and no string that runs into the next document.
-    inner = np.all([wide[i : n + i] != _EDGE for i in range(1, GRAM - 1)], axis=0)
-    inner &= doc[:n] == doc[GRAM - 1 :]
-    both = np.unique(grams[inner] * len(toxic) + doc[:n][inner])
-    gram, holder = both // len(toxic), both % len(toxic)
-    values, index = np.unique(gram, return_inverse=True)
-    hits = np.bincount(index, weights=toxic[holder], minlength=len(values))
+    inner = doc[:n] == doc[GRAM - 1 :]
+    for i in range(1, GRAM - 1):
+        inner &= codes[i : n + i] != _EDGE
+    bounds = np.searchsorted(doc[:n], np.arange(len(toxic) + 1))
+    held = [np.unique(grams[i:j][inner[i:j]]) for i, j in zip(bounds[:-1], bounds[1:], strict=True)]
+    values, index = np.unique(np.concatenate(held), return_inverse=True)
+    hits = np.bincount(index, weights=np.repeat(toxic, list(map(len, held))), minlength=len(values))
     others = np.bincount(index, minlength=len(values)) - hits
     share = (others + 0.5) / max(1, (~toxic).sum())
     telling = (hits >= max(4, 0.01 * toxic.sum())) & (hits / toxic.sum() > 8 * share)
@@ -314,7 +338,7 @@ def train_model(texts: list[str | None], toxic: np.ndarray) -> ToxicityModel:
     codes, edges, sentence = letter_words([s for _, s in sentences])
     if not toxic.any() or toxic.all() or not len(edges):
         return flat
-    word_doc = np.array([d for d, _ in sentences], dtype=np.int64)[sentence]
+    word_doc = np.array([d for d, _ in sentences], dtype=np.int32)[sentence]
     sizes = np.diff(np.append(edges, len(codes) - 1))
     places = telling_places(codes, np.append(np.repeat(word_doc, sizes), word_doc[-1]), toxic)
     if not len(places):
