@@ -100,6 +100,18 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 10 for i in range(10, 61)} | {3: 3, 5: 3, 99: 3}
 
 
+def test_components_equal_those_of_a_search(spark):
+    rng = random.Random(8)
+    links = [(1, 3), (2, 3)] + [(rng.randrange(10, 400), rng.randrange(10, 400)) for _ in range(250)]
+    root = {i: i for link in links for i in link}
+    for _ in root:
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    rows = components(spark.createDataFrame(links, "a long, b long")).collect()
+    linked = {i for a, b in links if a != b for i in (a, b)}
+    assert sorted((r.node, r.root) for r in rows) == sorted((i, root[i]) for i in linked)
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(3)
     data = rng.standard_normal((3000, 24)) + 2 * rng.standard_normal((20, 24))[np.arange(3000) % 20]

@@ -9,12 +9,12 @@ from threatscope.llm.columns import staged
 
 
 def _pull(links: DataFrame, name: str) -> DataFrame:
-    """Each node's larger neighbours, and itself, linked to its smallest neighbour instead."""
+    """Each node and all its neighbours linked to the smallest of them instead."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     smallest = staged(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")), f"{name}-low")
-    larger = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    neighbours = both.join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     own = smallest.select("a", F.col("low").alias("b"))
-    return staged(larger.unionByName(own).where("a <> b").distinct(), name)
+    return staged(neighbours.unionByName(own).where("a <> b").distinct(), name)
 
 
 def components(links: DataFrame) -> DataFrame:
