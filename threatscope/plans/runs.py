@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatscope.operators import classify, detectors, filters, reports, serving, sketches, timeline
+from threatscope.operators import classify, detectors, filters, incidents, reports, serving, sketches, timeline
 from threatscope.plans import jobs
 from threatscope.session import run_folder
 from threatscope.sources import csv_lines, tables
@@ -182,6 +182,22 @@ def hourly_attack_types(spark, data_dir):
     return timeline.hourly_attack_types(_classified(spark, data_dir))
 
 
+def timeline_trends(spark, data_dir):
+    """Events and bytes per hour and label, with changes and the trailing-day mean."""
+    return timeline.timeline_trends(_logs(spark, data_dir))
+
+
+def attack_incidents(spark, data_dir):
+    """Each source's attacks as incidents parted by half an hour of silence."""
+    return incidents.attack_incidents(_classified(spark, data_dir))
+
+
+def scan_followups(spark, data_dir):
+    """Attacks that a source launched within a day after each of its port scans."""
+    scans = detectors.port_scans(detectors.port_activity(_logs(spark, data_dir)))
+    return incidents.scan_followups(scans, _classified(spark, data_dir))
+
+
 # Detectors.
 
 
