@@ -1,10 +1,11 @@
 """Approximate operators stay within their stated bounds."""
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from threatscope.operators.detectors import port_activity
 from threatscope.operators.reports import top_threat_ips
-from threatscope.operators.sketches import approx_port_activity, approx_top_threat_ips
+from threatscope.operators.sketches import _task_summary, approx_port_activity, approx_top_threat_ips
 from threatscope.sources.tables import netlogs
 
 from .helpers import logs_df
@@ -53,3 +54,16 @@ def test_approx_top_threat_ips_bounds(spark, sf_dir):
     check_top_bounds(spark, logs.repartition(6), 20)
     exact = [tuple(r) for r in top_threat_ips(logs).collect()]
     assert [r["source_ip"] for r in approx_top_threat_ips(logs).collect()][:3] == [ip for ip, _ in exact][:3]
+
+
+def test_a_task_keeps_a_fixed_number_of_counters(spark):
+    """Many small batches of mostly new addresses, and ties for the last places."""
+    batches = [pd.DataFrame({"source_ip": ["hot"] * 5 + [f"ip-{b}-{i}" for i in range(20)]}) for b in range(50)]
+    (summary,) = _task_summary(10)(iter(batches))
+    kept, floor = summary[~summary["is_floor"]], summary[summary["is_floor"]]["excess"].item()
+    assert len(kept) == 10
+    assert floor <= 50 * 25 / 10
+    hot = kept.set_index("source_ip")["excess"]["hot"]
+    assert hot <= 250 <= hot + floor
+    ties = logs_df(spark, [{"source_ip": f"ip-{i}", "threat_label": "malicious"} for i in range(100)])
+    assert len(approx_top_threat_ips(ties, 10, 20).collect()) == 10

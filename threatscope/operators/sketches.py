@@ -5,13 +5,15 @@ shuffle of every distinct (ip, window, port) triple, with a theta sketch per
 (ip, window): one aggregation level, fixed-size partial state per group, and
 exact answers while a group has at most 2**lg_entries distinct ports.
 
-``approx_top_threat_ips`` bounds the shuffle by the number of tasks rather
-than the number of distinct addresses. Each task counts its own rows and
-keeps only its ``capacity`` largest counts, plus a floor: the largest count
-it dropped. An address missing from a task's summary had at most that floor
-there. Summing, per address, the kept counts and the floors of the tasks that
-dropped it gives an estimate that is never below the exact count and exceeds
-it by at most the sum of floors, which is below ``n / capacity``.
+``approx_top_threat_ips`` bounds memory and shuffle by the number of tasks
+rather than the number of distinct addresses. Each task keeps at most
+``capacity`` counters. When a batch of rows brings more, the largest count
+that has no room is taken off every counter and added to the task's floor, and
+the counters without room go. Each unit of the floor was taken off more than
+``capacity`` counters, so the floor stays below the task's rows over
+``capacity``. Summing, per address, the counters of all tasks and all floors
+gives an estimate that is never below the exact count and exceeds it by less
+than ``n / capacity``.
 """
 
 from __future__ import annotations
@@ -55,17 +57,19 @@ _SUMMARY_SCHEMA = T.StructType(
 
 
 def _task_summary(capacity: int):
-    """Per task: ``capacity`` rows of (ip, count - floor) and one floor row."""
+    """Per task: up to ``capacity`` rows of (ip, count less floor) and one floor row."""
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
+        counts, floor = pd.Series(dtype="int64"), 0
         for batch in batches:
-            counts = counts.add(batch["source_ip"].value_counts(dropna=False), fill_value=0)
-        counts = counts.astype("int64").sort_values(ascending=False, kind="stable")
-        floor = int(counts.iloc[capacity]) if len(counts) > capacity else 0
-        top = counts.iloc[:capacity]
-        keys = [None if pd.isna(k) else k for k in top.index]
-        kept = pd.DataFrame({"is_floor": False, "source_ip": keys, "excess": top.to_numpy() - floor})
+            counts = counts.add(batch["source_ip"].value_counts(dropna=False), fill_value=0).astype("int64")
+            if len(counts) > capacity:
+                top = counts.nlargest(capacity + 1)
+                cut = int(top.iloc[-1])
+                counts = top.iloc[:-1] - cut
+                floor += cut
+        keys = [None if pd.isna(k) else k for k in counts.index]
+        kept = pd.DataFrame({"is_floor": False, "source_ip": keys, "excess": counts.to_numpy()})
         marker = pd.DataFrame({"is_floor": [True], "source_ip": [None], "excess": [floor]})
         yield pd.concat([kept, marker], ignore_index=True)
 
@@ -73,7 +77,7 @@ def _task_summary(capacity: int):
 
 
 def threat_count_summaries(logs: DataFrame, capacity: int = 1000) -> DataFrame:
-    """Per task: its ``capacity`` largest threat counts less its floor, and the floor."""
+    """Per task: up to ``capacity`` threat counts less its floor, and the floor."""
     threats = filter_threats(logs).select("source_ip")
     return threats.mapInPandas(_task_summary(capacity), _SUMMARY_SCHEMA)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from threatscope.operators import classify, detectors, filters, incidents, reports, serving, sketches, timeline
 from threatscope.plans import jobs
 from threatscope.session import run_folder
-from threatscope.sources import csv_lines, tables
+from threatscope.sources import csv_lines, inference, tables
 from threatscope.sources.partitioned import ingest_partitioned, read_partitions
 from threatscope.sources.schema import CLASSIFIED_COLUMNS
 from threatscope.sources.views import read_view, read_with_fallback as read_first, view_row_count, write_view
@@ -349,6 +349,11 @@ def read_logs_csv(spark, data_dir):
     return csv_lines.parse_csv_lines(_lines(spark, data_dir))
 
 
+def read_logs_inferred(spark, data_dir):
+    """Raw CSV lines with the column types that their values allow."""
+    return inference.read_lines_inferred(_lines(spark, data_dir))
+
+
 def parse_event_time(spark, data_dir):
     """Raw first field and parsed UTC event time of each CSV data line."""
     return csv_lines.parse_event_time(_lines(spark, data_dir))

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from threatscope.functions.timeutil import parse_utc
 from threatscope.sources.csv_lines import typed_fields
+from threatscope.sources.inference import typed_by_values
 from threatscope.sources.schema import LOG_COLUMNS, RAW_SCHEMA_DDL
 
 
@@ -21,14 +20,5 @@ def read_logs_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_logs_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Headered CSV files with column types inferred from the data.
-
-    Inference costs one extra pass over the files and a single bad value
-    turns a column into text, so the event time is re-parsed from text when
-    it was not inferred as a timestamp.
-    """
-    df = spark.read.option("header", True).option("escape", '"').option("inferSchema", True).csv(path)
-    cols = {f.name: f for f in df.schema.fields}
-    if "timestamp" in cols and not isinstance(cols["timestamp"].dataType, T.TimestampType):
-        df = df.withColumn("timestamp", parse_utc(F.col("timestamp").cast("string")))
-    return df
+    """Headered CSV files, columns named by the header, types inferred from the values."""
+    return typed_by_values(spark.read.option("header", True).option("escape", '"').csv(path))
