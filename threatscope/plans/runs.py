@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatscope.operators import classify, detectors, filters, incidents, reports, serving, sketches, timeline
-from threatscope.plans import jobs
+from threatscope.plans import jobs, versions
 from threatscope.session import run_folder
 from threatscope.sources import csv_lines, inference, tables
 from threatscope.sources.partitioned import ingest_partitioned, read_partitions
@@ -187,6 +187,34 @@ def timeline_trends(spark, data_dir):
     return timeline.timeline_trends(_logs(spark, data_dir))
 
 
+def timeline_versions(spark, data_dir):
+    """The hourly timeline as two readers get it while it is published anew after each month.
+
+    The first opens it after March and reads on until May is out and old
+    versions were cleaned up; the second opens it after that.
+    """
+    logs, stamp = _logs(spark, data_dir), F.col("timestamp")
+    april, may = (F.lit(dt.datetime(2024, month, 1, tzinfo=dt.timezone.utc)) for month in (4, 5))
+    run = run_folder(spark, "timeline_versions")
+    root = f"{run}/timeline"
+    publisher = versions.ViewPublisher(spark, root)
+
+    def received(reader: str, held: versions.OpenVersion) -> DataFrame:
+        rows = held.rows.select(F.lit(reader).alias("reader"), F.lit(held.version).alias("version"), "*")
+        return read_view(spark, write_view(rows, f"{run}/{reader}"))
+
+    publisher.publish(timeline.timeline_hourly(logs.where(stamp < april)))
+    with versions.OpenVersion(spark, root) as held:
+        for landed in (logs.where((stamp >= april) & (stamp < may)), logs.where((stamp >= may) | stamp.isNull())):
+            with versions.OpenVersion(spark, root) as newest:
+                publisher.publish(timeline.add_hourly(newest.rows, timeline.timeline_hourly(landed)))
+        publisher.clean_up()
+        first = received("first", held)
+    publisher.clean_up()
+    with versions.OpenVersion(spark, root) as held:
+        return first.unionByName(received("second", held))
+
+
 def attack_incidents(spark, data_dir):
     """Each source's attacks as incidents parted by half an hour of silence."""
     return incidents.attack_incidents(_classified(spark, data_dir))
