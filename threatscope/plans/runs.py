@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threatscope.operators import classify, detectors, filters, incidents, reports, serving, sketches, timeline
+from threatscope.operators import detector_quality as quality, exposure, lookup_audit as audits
 from threatscope.plans import jobs, versions
 from threatscope.session import run_folder
 from threatscope.sources import csv_lines, inference, tables
@@ -226,6 +227,21 @@ def scan_followups(spark, data_dir):
     return incidents.scan_followups(scans, _classified(spark, data_dir))
 
 
+def target_exposure(spark, data_dir):
+    """Hosts under attack, their attackers, and the attacks let through to them."""
+    return exposure.target_exposure(_classified(spark, data_dir))
+
+
+def detector_quality(spark, data_dir):
+    """Precision and recall of each detector against the sensor's labels."""
+    return quality.detector_quality(_logs(spark, data_dir))
+
+
+def lookup_audit(spark, data_dir):
+    """What was known of each requested address at the moment of the request."""
+    return audits.lookup_audit(tables.load(spark, data_dir, "ip_queries"), _classified(spark, data_dir))
+
+
 # Detectors.
 
 
