@@ -13,6 +13,7 @@ compared with each landmark.
 
 from __future__ import annotations
 
+import pickle
 import string
 import unicodedata
 from collections.abc import Iterable, Iterator
@@ -375,22 +376,31 @@ def train_model(texts: list[str | None], toxic: np.ndarray) -> ToxicityModel:
     return ToxicityModel(model.machine, *_fit_probability(scores, labels, share))
 
 
+def _train_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("toxic", pa.int32())]))
+    model = train_model(rows["text"].to_pylist(), rows["toxic"].to_numpy() == 1)
+    yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(model)]})
+
+
 def learn_toxicity(labelled: DataFrame, max_docs: int = TRAINING_DOCS) -> ToxicityModel:
     """A model from ``labelled`` (``text``, ``toxic`` 0 or 1), at most ``max_docs`` of each label.
 
-    They reach the driver, so texts over ``TRAINING_CHARS`` are left out. Which documents are taken depends on a hash of their text alone. Rows
+    One task learns from them, so texts over ``TRAINING_CHARS`` are left out;
+    only the model reaches the driver. Which documents are taken depends on a hash of their text alone. Rows
     without text or label are left out.
     """
     short = F.length("text") <= TRAINING_CHARS
     known = labelled.where(short & F.col("toxic").isin(0, 1)).select("text", F.col("toxic").cast("int").alias("toxic"))
     ranked = staged(known.withColumn("rank", F.xxhash64("text")), "labelled-texts")
-    rows = []
+    taken = []
     for label in (0, 1):
         mine = ranked.where(F.col("toxic") == label)
-        # Only the last rank taken comes back first, so no task sends texts that are not used.
+        # Only the last rank taken comes back, so no task sends texts that are not used.
         last = mine.select("rank").distinct().orderBy("rank").limit(max_docs).agg(F.max("rank")).first()[0]
-        rows += mine.where(F.col("rank") <= F.lit(last)).select("text", "toxic", "rank").distinct().orderBy("rank").collect()
-    return train_model([r.text for r in rows], np.array([r.toxic for r in rows], dtype=bool))
+        taken.append(mine.where(F.col("rank") <= F.lit(last)).select("text", "toxic", "rank").distinct())
+    sample = taken[0].unionByName(taken[1]).repartition(1).sortWithinPartitions("toxic", "rank", "text")
+    learnt = sample.select("text", "toxic").mapInArrow(_train_batches, "model binary").first()
+    return pickle.loads(learnt.model) if learnt else train_model([], np.zeros(0, dtype=bool))
 
 
 def _score_batches(model):
