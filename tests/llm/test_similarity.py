@@ -71,8 +71,8 @@ def test_near_duplicates(spark):
 
 
 def test_near_duplicates_made_of_shared_passages(spark, monkeypatch):
-    # So few at a time that one round is not enough.
-    monkeypatch.setattr("threatscope.llm.near_duplicates.SMALL_BUCKET", 2)
+    # So small that buckets fall into many blocks.
+    monkeypatch.setattr("threatscope.llm.near_duplicates.BLOCK", 2)
     rng = random.Random(5)
     passages = [made_text(rng, 25) for _ in range(16)]
     texts = [" ".join(rng.sample(passages, 6)) for _ in range(250)]
@@ -82,16 +82,38 @@ def test_near_duplicates_made_of_shared_passages(spark, monkeypatch):
     assert len(set(groups.values())) > 200
 
 
+def test_near_duplicates_in_a_large_bucket_are_all_found(spark):
+    rng = random.Random(7)
+    # Most of each text is a passage that all share, so that nearly all sketches agree, but only pairs are alike.
+    shared = made_text(rng, 70)
+    docs = []
+    for i in range(60):
+        own = made_text(rng, 30)
+        docs += [(i, f"{shared} {own}"), (1000 + i, f"{shared} {edited(rng, own, 9)}")]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    hashes = word_hashes(pa.array([t for _, t in docs]))
+    pairs = [(i, j) for i in range(len(docs)) for j in range(i)]
+    alike = _similar([(hashes[i], hashes[j]) for i, j in pairs], 0.8)
+    links = [(docs[i][0], docs[j][0]) for (i, j), similar in zip(pairs, alike, strict=True) if similar]
+    roots = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
+    groups = {r.doc_id: r.group_id for r in near_duplicate_groups(frame).collect()}
+    assert groups == {d: roots.get(d, d) for d, _ in docs}
+    assert len(links) >= 50
+
+
 def test_word_parities_bound_the_words_that_differ():
     rng = random.Random(6)
     texts = [made_text(rng, 200), "", None, "one"]
     texts += [edited(rng, texts[0], n) for n in range(1, 20)]
+    texts += [texts[0] + " again" * 40]
     bits = word_parities(pa.array(texts))
     assert not bits[1].any() and not bits[2].any() and np.bitwise_count(bits[3]).sum() == 1
     for text, row in zip(texts[4:], bits[4:], strict=True):
         one, two = Counter(texts[0].split()), Counter(text.split())
         differing = (one - two).total() + (two - one).total()
         assert 0 < np.bitwise_count(row ^ bits[0]).sum() <= differing
+    # Repeats count, too.
+    assert np.bitwise_count(bits[-1] ^ bits[0]).sum() > 30
 
 
 def test_components_of_a_long_chain(spark):

@@ -23,13 +23,12 @@ from threatscope.llm.words import Spans, blocks, mix, word_bounds
 SHINGLE = 5
 SKETCHES = 16
 SIMILARITY = 0.8
-# 64-bit numbers that hold which words a text has an odd number of times.
-PARITIES = 8
-# Buckets up to this size are compared as a whole, larger ones are split by a further sketch.
-SMALL_BUCKET = 16
+# 64-bit numbers that tell how much the words of two texts differ at least.
+PARITIES = 32
+# Texts of a bucket that one task compares with as many others; larger buckets are spread over more tasks.
+BLOCK = 2048
 
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
-_PARITY_COLUMNS = [f"odd_{k}" for k in range(PARITIES)]
 
 
 def _occurrences(keys: np.ndarray) -> np.ndarray:
@@ -86,32 +85,39 @@ def sketch_texts(texts: pa.Array, sketches: int = SKETCHES) -> tuple[np.ndarray,
 def word_parities(texts: pa.Array) -> np.ndarray:
     """``PARITIES`` numbers for each text (a row each), whose bits say if words that hash to them are odd in number.
 
-    A word more or less changes one bit, so texts differ in at least as many
-    words as bits.
+    A word's first, second and later occurrences count as different words, so
+    that repeats do not cancel out. A word more or less changes one bit, so
+    texts differ in at least as many words as bits.
     """
     bits = np.zeros((len(texts), PARITIES), dtype=np.uint64)
+    places = PARITIES * 64
     for first, data, offsets in blocks(texts):
         starts, ends, word_of = word_bounds(data, offsets)
-        full = np.flatnonzero(np.diff(word_of))
-        if not len(full):
-            continue
+        n = len(word_of) - 1
+        text = np.repeat(np.arange(n), np.diff(word_of))
         words = mix(Spans(data).hashes(starts, ends))
-        column, bit = words % np.uint64(PARITIES), np.uint64(1) << (words >> np.uint64(58))
-        for k in range(PARITIES):
-            bits[first + full, k] = np.bitwise_xor.reduceat(np.where(column == k, bit, np.uint64(0)), word_of[full])
+        repeat = _occurrences(words + mix(text.astype(np.uint64) + np.uint64(1))).astype(np.uint64)
+        place = (mix(words + repeat * np.uint64(0xD6E8FEB86659FD93)) % np.uint64(places)).astype(np.int64)
+        for start in range(0, n, 256):
+            end = min(start + 256, n)
+            some = slice(word_of[start], word_of[end])
+            counts = np.bincount((text[some] - start) * places + place[some], minlength=(end - start) * places)
+            odd = (counts % 2).astype(bool).reshape(-1, places)
+            bits[first + start : first + end] = np.packbits(odd, axis=1).view(np.uint64)
     return bits
 
 
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    """A list of longs for each of ``rows``."""
+    offsets = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1])
+    return pa.ListArray.from_arrays(offsets, pa.array(rows.view(np.int64).ravel()))
+
+
 def _sketch_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys, counts = sketch_texts(batch.column("text"))
-        bits = word_parities(batch.column("text")).view(np.int64)
-        flat = pa.array(keys.view(np.int64).ravel())
-        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * SKETCHES), flat)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("node"), pa.array(counts), lists, *[pa.array(bits[:, k]) for k in range(PARITIES)]],
-            names=["node", "n_words", "keys", *_PARITY_COLUMNS],
-        )
+        columns = [batch.column("node"), pa.array(counts), _lists(keys), _lists(word_parities(batch.column("text")))]
+        yield pa.RecordBatch.from_arrays(columns, names=["node", "n_words", "keys", "parities"])
 
 
 def _aligned(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, reach: int) -> np.ndarray:
@@ -223,27 +229,19 @@ def _similar_pairs(texts: DataFrame, pairs: DataFrame, similarity: float) -> Dat
 
 def _possible_pairs(pairs: DataFrame, sketched: DataFrame, similarity: float) -> DataFrame:
     """Those of ``pairs`` whose lengths and words do not differ too much for any alignment."""
-    sides = [
-        sketched.select(F.col("node").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in ("n_words", *_PARITY_COLUMNS)])
-        for side in ("a", "b")
-    ]
-    differing = sum(F.bit_count(F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}"))) for c in _PARITY_COLUMNS)
-    allowed = (F.col("a_n_words") + F.col("b_n_words")) * ((1 - similarity) / (1 + similarity)) + 1e-6
-    near = F.least("a_n_words", "b_n_words") >= F.greatest("a_n_words", "b_n_words") * similarity
     # A merge join, as a broadcast would pass the driver.
-    joined = pairs.join(sides[0].hint("merge"), "a").join(sides[1].hint("merge"), "b")
-    return joined.where(near & (differing <= allowed)).select("a", "b")
-
-
-def _with_roots(members: DataFrame, roots: DataFrame | None) -> DataFrame:
-    """``members`` with each text's group so far (``root``): the text itself if it has none."""
-    if roots is None:
-        return members.withColumn("root", F.col("node"))
-    return members.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    sides = sketched.select("node", "n_words", "parities").hint("merge")
+    joined = pairs.alias("pair").join(sides.alias("a"), F.col("pair.a") == F.col("a.node"))
+    joined = joined.join(sides.alias("b"), F.col("pair.b") == F.col("b.node"))
+    bits = F.zip_with("a.parities", "b.parities", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    allowed = (F.col("a.n_words") + F.col("b.n_words")) * ((1 - similarity) / (1 + similarity)) + 1e-6
+    near = F.least("a.n_words", "b.n_words") >= F.greatest("a.n_words", "b.n_words") * similarity
+    return joined.where(near & (differing <= allowed)).select("pair.a", "pair.b")
 
 
 def _open_buckets(members: DataFrame) -> DataFrame:
-    """``members`` (bucket, node, sketch, own, root) of buckets in which texts of different groups are still to be compared.
+    """``members`` (bucket, node, own, root) of buckets in which texts of different groups are still to be compared.
 
     Texts are compared in the bucket of their own length class, and there with
     guests from the next class. Guests meet each other in their own bucket, so
@@ -257,7 +255,7 @@ def _open_buckets(members: DataFrame) -> DataFrame:
         F.max("root").alias("last_root"),
     )
     still_open = buckets.where("hub is not null and first_root < last_root").select("bucket", "n", "hub")
-    return members.select("bucket", "node", "sketch", "own", "root").join(still_open, "bucket")
+    return members.select("bucket", "node", "own", "root").join(still_open, "bucket")
 
 
 def _hub_pairs(opened: DataFrame) -> DataFrame:
@@ -266,35 +264,64 @@ def _hub_pairs(opened: DataFrame) -> DataFrame:
     return opened.where("root <> hub.root").select(F.least(hub, "node").alias("a"), F.greatest(hub, "node").alias("b"))
 
 
-def _all_pairs(opened: DataFrame) -> DataFrame:
-    """All pairs of different groups within each bucket, but for those of two guests."""
-    members = opened.select("bucket", "node", "root", "own")
-    a, b = members.alias("a"), members.alias("b")
-    apart = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.node") < F.col("b.node")) & (F.col("a.root") != F.col("b.root"))
-    return a.join(b, apart & (F.col("a.own") | F.col("b.own"))).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+def _compare_blocks(similarity: float):
+    def run(texts: pa.Table) -> pa.Table:
+        texts = texts.sort_by("root").combine_chunks()
+        node, root, own, block, n_words = (texts.column(c).to_numpy() for c in ("node", "root", "own", "block", "n_words"))
+        parities = texts.column("parities").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, PARITIES)
+        within = block.min() == block.max()
+        pairs = [np.zeros((0, 2), dtype=np.int64)]
+        # Texts of the same group stand together, so each is compared with those of the groups behind its own.
+        for i, behind in enumerate(np.searchsorted(root, root, side="right")):
+            n, others = n_words[i], n_words[behind:]
+            asked = (np.minimum(n, others) >= np.maximum(n, others) * similarity) & (own[i] | own[behind:])
+            if not within:
+                asked &= block[behind:] != block[i]
+            asked = behind + np.flatnonzero(asked)
+            differing = np.bitwise_count(parities[asked] ^ parities[i]).sum(axis=1, dtype=np.int64)
+            found = node[asked[differing <= (n + n_words[asked]) * ((1 - similarity) / (1 + similarity)) + 1e-6]]
+            pairs.append(np.column_stack((np.minimum(found, node[i]), np.maximum(found, node[i]))))
+        a, b = np.concatenate(pairs).T
+        return pa.table({"a": a, "b": b})
+
+    return run
+
+
+def _all_pairs(opened: DataFrame, sketched: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of different groups within each bucket that may be similar, but for those of two guests.
+
+    A bucket falls into blocks, and every two of them are compared on their
+    own, so that neither a task's memory nor its time grows with the bucket.
+    """
+    members = (
+        opened.select("bucket", "node", "root", "own", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .join(sketched.select("node", "n_words", "parities").hint("merge"), "node")
+    )
+    two_blocks = members.groupBy("bucket", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
+    return two_blocks.applyInArrow(_compare_blocks(similarity), "a long, b long")
 
 
 def near_duplicate_links(
     texts: DataFrame, similarity: float = SIMILARITY, leave_out: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame | None]:
+) -> tuple[DataFrame, DataFrame]:
     """Links (``a`` < ``b``) between similar texts of ``texts`` (``node``, ``text``), and the groups they form.
 
-    The groups have a row (``node``, ``root``) for each linked text; they are
-    None if nothing was compared. Nodes of ``leave_out`` (``node``) take no part.
+    The groups have a row (``node``, ``root``) for each linked text. Nodes of
+    ``leave_out`` (``node``) take no part.
 
     Two texts are similar if the words that align are at least ``similarity``
     of all words of either. Texts of like length that agree in a sketch share
     a bucket. Each is first compared with one text of the bucket, so that
-    a group of n similar texts costs n comparisons a sketch. Where a bucket's
-    texts stay in different groups, a small bucket is compared as a whole. In
-    a large one, texts share something common, such as a licence; it is split
-    by further sketches, and its parts are treated likewise. So each text has
-    a bounded number of comparisons, however many others are a bit like it.
+    a group of n similar texts costs n comparisons a sketch. Then all texts
+    of a bucket that are still in different groups are compared, however
+    large the bucket is. Most of these pairs differ in too many words, which
+    a few numbers a text tell; only the others are aligned.
     """
     sketched = staged(
         texts.select("node", "text").mapInArrow(
-            _sketch_batches,
-            "node long, n_words long, keys array<long>, " + ", ".join(f"{c} long" for c in _PARITY_COLUMNS),
+            _sketch_batches, "node long, n_words long, keys array<long>, parities array<long>"
         ),
         "sketches",
     )
@@ -305,46 +332,23 @@ def near_duplicate_links(
     members = (
         sketched.where("n_words > 0")
         .select("node", "keys", F.posexplode(F.array(step, step - 1)).alias("guest", "length"))
-        .select("node", "guest", "length", F.posexplode("keys").alias("sketch", "key"))
-        .select("node", "sketch", (F.col("guest") == 0).alias("own"), F.xxhash64("key", "length").alias("bucket"))
+        .select("node", "guest", "length", F.explode("keys").alias("key"))
+        .select("node", (F.col("guest") == 0).alias("own"), F.xxhash64("key", "length").alias("bucket"))
     )
-    opened = staged(_open_buckets(_with_roots(members, None)), "sketch-buckets")
-    fresh, width = _hub_pairs(opened), 1
-    links, compared, roots = None, None, None
-    while True:
-        fresh = fresh.distinct() if compared is None else fresh.distinct().join(compared, ["a", "b"], "left_anti")
-        fresh = staged(_possible_pairs(fresh, sketched, similarity), "candidate-pairs")
-        if not fresh.isEmpty():
-            found = _similar_pairs(texts, fresh, similarity)
-            links = found if links is None else links.unionByName(found)
-            compared = fresh if compared is None else compared.unionByName(fresh)
-            if roots is None:
-                roots = staged(components(found), "text-groups")
-            elif not found.isEmpty():
-                # The groups so far stand for all earlier links and are joined in few passes.
-                grouped = roots.select(F.col("root").alias("a"), F.col("node").alias("b"))
-                roots = staged(components(found.unionByName(grouped)), "text-groups")
-        if width > SKETCHES:
-            break
-        opened = staged(_open_buckets(_with_roots(opened, roots)), "open-buckets")
-        if opened.isEmpty():
-            break
-        if width == SKETCHES:
-            # Texts that agree in all sketches, hence alike in nearly all words.
-            fresh = _all_pairs(opened)
-        else:
-            small = _all_pairs(opened.where(F.col("n") <= SMALL_BUCKET))
-            # As many sketches again as the texts of a bucket agree in.
-            further = F.slice(F.concat("keys", "keys"), F.col("sketch") + width + 1, F.lit(width))
-            split = (
-                opened.where(F.col("n") > SMALL_BUCKET)
-                .join(sketched.select("node", "keys"), "node")
-                .select("node", "sketch", "own", "root", F.xxhash64("bucket", further).alias("bucket"))
-            )
-            opened = staged(_open_buckets(staged(split, "split-buckets")), "sketch-buckets")
-            fresh = small.unionByName(_hub_pairs(opened))
-        width *= 2
-    return links, roots
+    opened = staged(_open_buckets(members.withColumn("root", F.col("node"))), "sketch-buckets")
+    with_hubs = staged(_possible_pairs(_hub_pairs(opened).distinct(), sketched, similarity), "candidate-pairs")
+    links = _similar_pairs(texts, with_hubs, similarity)
+    roots = staged(components(links), "text-groups")
+    regrouped = opened.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    opened = staged(_open_buckets(regrouped), "open-buckets")
+    others = _all_pairs(opened, sketched, similarity).distinct().join(with_hubs, ["a", "b"], "left_anti")
+    others = staged(others, "candidate-pairs")
+    found = _similar_pairs(texts, others, similarity)
+    if not found.isEmpty():
+        # The groups so far stand for all earlier links and are joined in few passes.
+        grouped = roots.select(F.col("root").alias("a"), F.col("node").alias("b"))
+        roots = staged(components(found.unionByName(grouped)), "text-groups")
+    return links.unionByName(found), roots
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -368,9 +372,6 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     repeats = members.where("doc_id <> node").select(F.col("doc_id").alias("node")).distinct()
     texts = named.withColumnRenamed("doc_id", "node")
     links, roots = near_duplicate_links(texts, similarity, repeats)
-    if links is None:
-        spark = docs.sparkSession
-        links, roots = spark.createDataFrame([], "a long, b long"), spark.createDataFrame([], "node long, root long")
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     grouped = (
         members.join(roots, "node", "left")
