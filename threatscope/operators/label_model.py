@@ -25,6 +25,8 @@ from threatscope.session import shared_table
 from threatscope.sources.schema import FLAG_COLUMNS, LOG_COLUMNS
 
 TRUSTED_LABELS = ("benign", "suspicious", "malicious")
+# A task reads at most about 32 files, as Spark counts 4 of its 128 MB for opening each.
+ROWS_PER_FILE = 50_000
 _CODED = ("protocol", "action", "log_type")
 
 
@@ -99,7 +101,9 @@ def train_threat_label_model(logs: DataFrame, num_features: int = 1 << 12, max_i
     The featurized training rows are stored for the duration of the fit:
     the indexers and every optimizer iteration read them, and the signature
     regexes would otherwise run again on each pass. Text is hashed before
-    storing, so the table holds sparse vectors rather than long strings.
+    storing, so the table holds sparse vectors rather than long strings. They
+    take many times more room in memory than in files, so files are kept small
+    for each task to hold a bounded number of rows.
     """
     text = _text_stages(num_features)
     features = label_features(trusted_rows(logs))
@@ -108,7 +112,7 @@ def train_threat_label_model(logs: DataFrame, num_features: int = 1 << 12, max_i
     features = features.select(
         "threat_label", *[f"_{c}" for c in _CODED], *[f"_{f}" for f in FLAG_COLUMNS], "_log_bytes", "_bytes_missing", "_hour", "_text_vec"
     )
-    with shared_table(features, "label-features") as features:
+    with shared_table(features, "label-features", ROWS_PER_FILE) as features:
         fitted = Pipeline(stages=_model_stages(max_iter, reg)).fit(features)
         return PipelineModel(stages=text + fitted.stages)
 
