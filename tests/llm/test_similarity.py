@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
+from corpus_pipeline import drop_copies
 from threatscope.llm.components import components
 from threatscope.llm.near_duplicates import (
     _similar,
@@ -99,6 +100,7 @@ def test_near_duplicates_in_a_large_bucket_are_all_found(spark):
     groups = {r.doc_id: r.group_id for r in near_duplicate_groups(frame).collect()}
     assert groups == {d: roots.get(d, d) for d, _ in docs}
     assert len(links) >= 50
+    assert {r.doc_id for r in drop_copies(spark, frame, "").collect()} == {d for d, _ in docs if roots.get(d, d) == d}
 
 
 def test_word_parities_bound_the_words_that_differ():
