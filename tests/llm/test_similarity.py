@@ -103,6 +103,20 @@ def test_near_duplicates_in_a_large_bucket_are_all_found(spark):
     assert {r.doc_id for r in drop_copies(spark, frame, "").collect()} == {d for d, _ in docs if roots.get(d, d) == d}
 
 
+def test_short_near_duplicates_without_a_common_sequence(spark):
+    rng = random.Random(8)
+    docs = []
+    for i in range(300):
+        # One word in the middle differs, so that the texts have no five words in a row in common.
+        words = made_text(rng, 9).split()
+        docs += [(i, " ".join(words)), (1000 + i, " ".join(words[:4] + [made_text(rng, 1)] + words[5:]))]
+        # Every fifth word is left out.
+        words = made_text(rng, 15 + i % 80).split()
+        docs += [(2000 + i, " ".join(words)), (3000 + i, " ".join(w for k, w in enumerate(words) if k % 5 != 2 or k > len(words) - 5))]
+    groups = {r.doc_id: r.group_id for r in near_duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert groups == {d: d % 1000 + d // 2000 * 2000 for d, _ in docs}
+
+
 def test_word_parities_bound_the_words_that_differ():
     rng = random.Random(6)
     texts = [made_text(rng, 200), "", None, "one"]

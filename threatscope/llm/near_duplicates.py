@@ -5,6 +5,10 @@ also asks in what order they stand: a sketch takes the two smallest of a
 text's occurrence-labelled five-word sequences and keeps their text order, so
 that sketches agree about as often as the texts align. Texts that agree in a
 sketch are aligned word by word inside a band.
+
+In a short text a few edits can touch every sequence. Short texts therefore also
+meet by their rarest pairs of words, so many of them that no similar texts miss
+each other.
 """
 
 from __future__ import annotations
@@ -23,6 +27,8 @@ from threatscope.llm.words import Spans, blocks, mix, word_bounds
 SHINGLE = 5
 SKETCHES = 16
 SIMILARITY = 0.8
+# Texts of at most so many words also meet by pairs of words; a longer text would need too many pairs.
+SHORT = 100
 # 64-bit numbers that tell how much the words of two texts differ at least.
 PARITIES = 32
 # Texts of a bucket that one task compares with as many others; larger buckets are spread over more tasks.
@@ -82,6 +88,39 @@ def sketch_texts(texts: pa.Array, sketches: int = SKETCHES) -> tuple[np.ndarray,
     return keys, counts
 
 
+def rare_word_pairs(texts: pa.Array, similarity: float = SIMILARITY) -> pa.ListArray:
+    """Keys of pairs of neighbouring words of each text of at most ``SHORT`` words; longer texts have none.
+
+    Similar texts of n words differ in at most ``2 * (1 - similarity) * n`` of
+    their pairs, from a similarity of 0.75 on. One pair more of each, taken in
+    the same order, includes one that both have. Pairs of long words come first, as
+    few other texts have them.
+    """
+    sizes = np.zeros(len(texts), dtype=np.int64)
+    keys = [np.zeros(0, dtype=np.uint64)]
+    for first, data, offsets in blocks(texts):
+        starts, ends, word_of = word_bounds(data, offsets)
+        n_words = np.diff(word_of)
+        short = np.flatnonzero((n_words > 1) & (n_words <= SHORT))
+        if not len(short):
+            continue
+        words = mix(Spans(data).hashes(starts, ends))
+        n = n_words[short] - 1
+        text = np.repeat(np.arange(len(short)), n)
+        rank = np.arange(len(text)) - (np.cumsum(n) - n)[text]
+        at = rank + word_of[:-1][short][text]
+        pairs = mix(words[at] * np.uint64(3) + mix(words[at + 1]))
+        in_text = pairs + mix(text.astype(np.uint64) + np.uint64(1))
+        labelled = mix(pairs + _occurrences(in_text).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+        length = ends[at] - starts[at] + ends[at + 1] - starts[at + 1]
+        order = np.lexsort((labelled, -length.astype(np.int64), text))
+        taken = np.minimum((2 * (1 - similarity) * n_words[short] + 1e-6).astype(np.int64) + 1, n)
+        sizes[first + short] = taken
+        keys.append(labelled[order[rank < taken[text]]])
+    places = pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32))
+    return pa.ListArray.from_arrays(places, pa.array(np.concatenate(keys).view(np.int64)))
+
+
 def word_parities(texts: pa.Array) -> np.ndarray:
     """``PARITIES`` numbers for each text (a row each), whose bits say if words that hash to them are odd in number.
 
@@ -113,11 +152,16 @@ def _lists(rows: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, pa.array(rows.view(np.int64).ravel()))
 
 
-def _sketch_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys, counts = sketch_texts(batch.column("text"))
-        columns = [batch.column("node"), pa.array(counts), _lists(keys), _lists(word_parities(batch.column("text")))]
-        yield pa.RecordBatch.from_arrays(columns, names=["node", "n_words", "keys", "parities"])
+def _sketch_batches(similarity: float):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text")
+            keys, counts = sketch_texts(texts)
+            columns = [batch.column("node"), pa.array(counts), _lists(keys), rare_word_pairs(texts, similarity)]
+            columns.append(_lists(word_parities(texts)))
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "n_words", "keys", "word_pairs", "parities"])
+
+    return run
 
 
 def _aligned(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, reach: int) -> np.ndarray:
@@ -312,8 +356,8 @@ def near_duplicate_links(
     ``leave_out`` (``node``) take no part.
 
     Two texts are similar if the words that align are at least ``similarity``
-    of all words of either. Texts of like length that agree in a sketch share
-    a bucket. Each is first compared with one text of the bucket, so that
+    of all words of either. Texts of like length that agree in a sketch, or
+    short ones in a rare pair of words, share a bucket. Each is first compared with one text of the bucket, so that
     a group of n similar texts costs n comparisons a sketch. Then all texts
     of a bucket that are still in different groups are compared, however
     large the bucket is. Most of these pairs differ in too many words, which
@@ -321,7 +365,8 @@ def near_duplicate_links(
     """
     sketched = staged(
         texts.select("node", "text").mapInArrow(
-            _sketch_batches, "node long, n_words long, keys array<long>, parities array<long>"
+            _sketch_batches(similarity),
+            "node long, n_words long, keys array<long>, word_pairs array<long>, parities array<long>",
         ),
         "sketches",
     )
@@ -331,7 +376,7 @@ def near_duplicate_links(
     step = F.floor(F.log("n_words") / F.log(F.lit(1 / similarity)))
     members = (
         sketched.where("n_words > 0")
-        .select("node", "keys", F.posexplode(F.array(step, step - 1)).alias("guest", "length"))
+        .select("node", F.concat("keys", "word_pairs").alias("keys"), F.posexplode(F.array(step, step - 1)).alias("guest", "length"))
         .select("node", "guest", "length", F.explode("keys").alias("key"))
         .select("node", (F.col("guest") == 0).alias("own"), F.xxhash64("key", "length").alias("bucket"))
     )
