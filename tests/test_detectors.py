@@ -1,5 +1,10 @@
 """Port-scan, brute-force and volume detectors on planted bursts."""
 
+from collections import Counter, defaultdict
+
+import pytest
+from pyspark.sql import functions as F
+
 from threatscope.functions.network import dest_port
 from threatscope.operators.detectors import (
     abnormal_volume,
@@ -54,6 +59,33 @@ def test_sweep_split_across_boundary(spark):
     assert len(sliding) >= 1 and all(r["distinct_ports"] == 22 for r in sliding)
 
 
+@pytest.mark.parametrize("window, slide", [("5 minutes", "1 minute"), ("5 minutes", "2 minutes"), ("1 hour", "90 seconds")])
+def test_sliding_activity_equals_a_count_per_window(spark, window, slide):
+    length, step = {"5 minutes": 300, "1 hour": 3600}[window], {"1 minute": 60, "2 minutes": 120, "90 seconds": 90}[slide]
+    times = [-1, 0, 59, 60, 299, 300, 301, 301, 3599, 3600, 7205]
+    rows = [(t, ip, port) for t in times for ip in ("a", None) for port in ("10.0.0.1:80", f"10.0.0.1:{t % 7}", None)]
+    rows += [(None, "a", "10.0.0.1:1"), (60, "a", "10.0.0.1:80")]
+    ports, totals = defaultdict(set), Counter()
+    for t, ip, port in rows:
+        for start in range((t - length) // step * step + step, t + 1, step) if t is not None else ():
+            totals[ip, start] += 1
+            ports[ip, start] |= {port.split(":")[1]} if port else set()
+    logs = spark.createDataFrame(rows, "t long, source_ip string, dest_ip string").select(
+        F.timestamp_seconds("t").alias("timestamp"), "source_ip", "dest_ip", F.lit("tcp").alias("protocol")
+    )
+    found = port_activity(logs, window, slide).select(
+        "source_ip", F.unix_seconds("window_start"), F.unix_seconds("window_end"), "distinct_ports", "total_connections"
+    )
+    expected = [(ip, start, start + length, len(ports[ip, start]), n) for (ip, start), n in totals.items()]
+    assert Counter(map(tuple, found.collect())) == Counter(expected)
+
+
+def test_sliding_windows_do_not_multiply_rows(spark):
+    plan = sliding_port_scans(logs_df(spark, sweep(21)))._jdf.queryExecution().executedPlan().toString()
+    # An Expand node copies each row once for every window that it lies in.
+    assert "Expand" not in plan and "Generate explode" in plan
+
+
 def test_hosts_without_port_count_as_ports(spark):
     assert len(alerts(spark, sweep(21, with_port=False))) == 1
     same_port = [dict(r, dest_ip=f"10.0.1.{i}:443") for i, r in enumerate(sweep(21))]

sliding_port_scans: count neighbouring windows side by side

Symptom: sliding_port_scans spilled to disk on large logs, because each row was copied into all five windows that it lies in.
Evidence: on 34 million log rows in a 2 GB session the tasks spilled 5717 MB to disk and shuffled 3054 MB; on 3.4 million rows they shuffled 295 MB, and one task held up to 201 MB.
Fix: one row per source and port now counts five neighbouring windows in columns, so a log row is copied at most twice; the windows are listed after counting.
Effect: at 1 GB of input CPU 815 -> 463 s, shuffle 3.68 -> 1.49 GB, spill 0.76 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 43 -> 17 s, peak JVM execution memory of a task 973 -> 604 MB; at 6 GB of input CPU 3543 -> 1641 s, shuffle 21.78 -> 9.02 GB, spill 6.89 -> 0.00 GB, read 2.01 -> 2.01 GB, longest task 57 -> 23 s, peak JVM execution memory of a task 1074 -> 503 MB; with hot keys, at 1 GB of input CPU 665 -> 445 s, shuffle 3.44 -> 1.37 GB, spill 0.70 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 33 -> 17 s, peak JVM execution memory of a task 940 -> 570 MB.

@@ -18,6 +18,13 @@ _STAMP_SHAPE_FRACTION = (
 )
 
 _MICROS = {"second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
+_SPAN_UNITS = _MICROS | {"microsecond": 1, "millisecond": 1_000, "week": 7 * _MICROS["day"]}
+
+
+def span_micros(span: str) -> int:
+    """Microseconds in a time span such as ``5 minutes`` or ``1 hour 30 minutes``."""
+    words = span.lower().removeprefix("interval ").split()
+    return sum(int(n) * _SPAN_UNITS[unit.removesuffix("s")] for n, unit in zip(words[::2], words[1::2], strict=True))
 
 
 def parse_utc(text: Column, allow_fraction: bool = False) -> Column:

@@ -7,6 +7,10 @@ Port activity counts distinct ports exactly. Spark plans the distinct count
 as two aggregation levels: rows are first reduced to distinct
 (ip, window, port) triples, shuffled on all three keys, so a hot scanner IP
 spreads over many tasks; only then are triples counted per (ip, window).
+
+Sliding windows overlap, and a copy of each row for every window it lies in
+would multiply what tasks hold and send. Neighbouring windows are therefore
+counted side by side, as columns of one row per (ip, port).
 """
 
 from __future__ import annotations
@@ -15,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatscope.functions.network import dest_port, is_protocol
+from threatscope.functions.timeutil import span_micros
 
-
-def _flat_window(ts: Column, length: str, slide: str | None = None) -> Column:
-    return F.window(ts, length, slide) if slide else F.window(ts, length)
+# The most sliding windows that are counted side by side.
+WINDOWS_ABREAST = 8
 
 
 def _window_keys(df: DataFrame) -> DataFrame:
@@ -37,13 +41,54 @@ def port_activity(
 ) -> DataFrame:
     """Per (source IP, window): exact ``distinct_ports`` and ``total_connections``."""
     rows = tcp_ports(logs, protocol)
-    agg = rows.groupBy("source_ip", _flat_window(F.col("timestamp"), window, slide).alias("window")).agg(
+    if slide:
+        return _sliding_activity(rows, span_micros(window), span_micros(slide))
+    agg = rows.groupBy("source_ip", F.window("timestamp", window).alias("window")).agg(
         F.count_distinct("dest_port").alias("distinct_ports"),
         F.count(F.lit(1)).alias("total_connections"),
     )
     return _window_keys(agg).select("source_ip", "window_start", "window_end", "distinct_ports", "total_connections")
 
 
+def _sliding_activity(rows: DataFrame, length: int, slide: int) -> DataFrame:
+    """Port activity over windows of ``length`` that start every ``slide`` microseconds.
+
+    A stretch is a run of neighbouring window starts. A row goes to each
+    stretch with a window that holds it: to two at most, unless a moment lies
+    in more than ``WINDOWS_ABREAST`` windows.
+    """
+    abreast = min(-(-length // slide), WINDOWS_ABREAST)
+    stretch = abreast * slide
+
+    def floor(micros: Column, step: int) -> Column:
+        return micros - F.pmod(micros, F.lit(step))
+
+    at = F.unix_micros("timestamp")
+    first_start = floor(at - length, slide) + slide
+    placed = rows.select(
+        "source_ip", "dest_port", at.alias("at"),
+        F.explode(F.sequence(floor(first_start, stretch), floor(at, stretch), F.lit(stretch))).alias("stretch"),
+    )
+    starts = [F.col("stretch") + i * slide for i in range(abreast)]
+    per_port = placed.groupBy("source_ip", "stretch", "dest_port").agg(
+        *[F.count_if((F.col("at") >= start) & (F.col("at") < start + length)).alias(f"n{i}") for i, start in enumerate(starts)]
+    )
+    per_source = per_port.groupBy("source_ip", "stretch").agg(
+        *[F.count_if((F.col(f"n{i}") > 0) & F.col("dest_port").isNotNull()).alias(f"ports{i}") for i in range(abreast)],
+        *[F.sum(f"n{i}").alias(f"rows{i}") for i in range(abreast)],
+    )
+    windows = [
+        F.struct(
+            F.timestamp_micros(start).alias("window_start"),
+            F.timestamp_micros(start + length).alias("window_end"),
+            F.col(f"ports{i}").alias("distinct_ports"),
+            F.col(f"rows{i}").alias("total_connections"),
+        )
+        for i, start in enumerate(starts)
+    ]
+    return per_source.select("source_ip", F.inline(F.array(*windows))).where("total_connections > 0")
+
+
 def port_scans(activity: DataFrame, threshold: int = 20) -> DataFrame:
     """Port activity rows with strictly more than ``threshold`` distinct ports."""
     return activity.where(F.col("distinct_ports") > threshold)
