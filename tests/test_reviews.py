@@ -1,5 +1,7 @@
 """Hand-computed cases for target exposure, detector quality and lookup audits. All rows are made up for the tests."""
 
+import datetime as dt
+
 from threatscope.operators.classify import classify_attacks
 from threatscope.operators.detector_quality import detector_quality
 from threatscope.operators.exposure import target_exposure
@@ -42,6 +44,21 @@ def test_alerts_flag_only_the_rows_they_counted(spark):
     assert found["any"] == (25, 4, 0.8)
 
 
+def test_volume_counts_fractions_of_seconds_and_times_before_1970(spark):
+    epoch = ts("1970-01-01 00:00:00")
+    times = [epoch - dt.timedelta(microseconds=1), epoch, epoch + dt.timedelta(seconds=9, microseconds=999_999), None, None]
+    big = {"bytes_transferred": 6_000_000, "threat_label": "suspicious"}
+    rows = [big | {"source_ip": "a", "timestamp": t} for t in times] + [big | {"source_ip": None, "timestamp": epoch}] * 2
+    rows.append({"source_ip": "a", "timestamp": epoch, "threat_label": "suspicious"})
+    found = {r.detector: (r.flagged_rows, r.flagged_threats, r.recall) for r in detector_quality(logs_df(spark, rows)).collect()}
+    assert found["abnormal_volume"] == found["any"] == (2, 2, 0.25)
+
+
+def test_alert_windows_share_one_sort(spark):
+    plan = detector_quality(logs_df(spark, []))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Window [") == 3 and plan.count("Sort [") == 1
+
+
 def test_audit_ends_with_the_request_and_starts_after_a_day(spark):
     stamps = ["2024-03-01 10:00:00", "2024-03-01 10:00:01", "2024-03-02 10:00:00", "2024-03-02 10:00:01"]
     logs = logs_df(spark, [{"source_ip": "a", "timestamp": s, "request_path": XSS, "threat_label": "suspicious"} for s in stamps])

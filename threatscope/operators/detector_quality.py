@@ -19,8 +19,8 @@ from threatscope.operators.detectors import port_activity, port_scans
 SIGNATURES = {"SQLi": "is_sqli", "XSS": "is_xss", "PathTraversal": "is_traversal", "ToolScan": "is_tool_scan"}
 
 
-def _start(micros: Column, seconds: int) -> Column:
-    return micros - F.pmod(micros, F.lit(seconds * 1_000_000))
+def _start(at: Column, seconds: int) -> Column:
+    return at - F.pmod(at, F.lit(seconds))
 
 
 def detector_quality(logs: DataFrame, min_attempts: int = 5, max_bytes: int = 10_000_000) -> DataFrame:
@@ -29,23 +29,27 @@ def detector_quality(logs: DataFrame, min_attempts: int = 5, max_bytes: int = 10
     Always eight rows. Alerts are raised from all rows, labelled or not.
     """
     yes, no = F.lit(True), F.lit(False)
+    judged = is_threat_label(F.col("threat_label"), ("benign", "suspicious", "malicious"))
     counts = (
         classify_attacks(logs)
         .groupBy(
             "source_ip",
-            _start(F.unix_micros("timestamp"), 10).alias("slot"),
+            _start(F.unix_seconds("timestamp"), 10).alias("slot"),
             F.coalesce(is_protocol(F.col("protocol")), no).alias("tcp"),
             F.coalesce(F.col("action") == "blocked", no).alias("blocked"),
             F.col("bytes_transferred").isNotNull().alias("sized"),
             *[F.coalesce(F.col(flag) == 1, no).alias(name) for name, flag in SIGNATURES.items()],
-            is_threat_label(F.col("threat_label"), ("benign", "suspicious", "malicious")).alias("judged"),
-            is_threat_label(F.col("threat_label")).alias("threat"),
+            F.when(judged, is_threat_label(F.col("threat_label"))).alias("threat"),
         )
         .agg(F.count(F.lit(1)).alias("n"), F.sum("bytes_transferred").alias("bytes"))
     )
-    scans = port_scans(port_activity(logs)).select("source_ip", F.unix_micros("window_start").alias("slot"), yes.alias("alert"))
-    lines = counts.unionByName(scans, allowMissingColumns=True).withColumns(
-        {"five_minutes": _start(F.col("slot"), 300), "minute": _start(F.col("slot"), 60)}
+    scans = port_scans(port_activity(logs)).select("source_ip", F.unix_seconds("window_start").alias("slot"), yes.alias("alert"))
+    # Five minutes hold whole minutes and slots, so one exchange and one sort serve all windows.
+    lines = (
+        counts.unionByName(scans, allowMissingColumns=True)
+        .repartition("source_ip", _start(F.col("slot"), 300))
+        .withColumns({"five_minutes": _start(F.col("slot"), 300), "minute": _start(F.col("slot"), 60)})
+        .sortWithinPartitions("source_ip", "five_minutes", "minute", "slot")
     )
     five_minutes = Window.partitionBy("source_ip", "five_minutes")
     minute = Window.partitionBy("source_ip", "five_minutes", "minute")
@@ -57,7 +61,7 @@ def detector_quality(logs: DataFrame, min_attempts: int = 5, max_bytes: int = 10
             "brute_force": known & F.col("blocked") & (F.sum(F.when(F.col("blocked"), F.col("n"))).over(minute) >= min_attempts),
             "port_scan": F.col("slot").isNotNull() & F.col("tcp") & F.max("alert").over(five_minutes),
         }
-    ).where("judged")
+    ).where("threat IS NOT NULL")
     names = [*SIGNATURES, "port_scan", "brute_force", "abnormal_volume"]
     hits = {name: F.coalesce(F.col(name), no) for name in names}
     hits["any"] = F.greatest(*hits.values())
