@@ -34,6 +34,8 @@ LANDMARKS = 96
 GRAM = 5
 # Labelled documents that training looks at, at most, of each label.
 TRAINING_DOCS = 1500
+# How many times as many are looked up at first, as some are too long or repeated.
+SPARE = 1.5
 # Longer texts are scored like any other, but not trained on.
 TRAINING_CHARS = 5_000
 BLOCK_CHARS = 1 << 20
@@ -382,6 +384,23 @@ def _train_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(model)]})
 
 
+def _lowest_ranked(ranked: DataFrame, max_docs: int, share: float) -> list[DataFrame] | None:
+    """The ``max_docs`` texts of lowest rank of each label, or None if the lowest ``share`` of ranks has too few."""
+    if share < 1:
+        ranked = ranked.where(F.col("rank") < F.lit(int(share * 2**64) - 2**63))
+    ranked = staged(ranked, "labelled-texts")
+    taken = []
+    for label in (0, 1):
+        mine = ranked.where(F.col("toxic") == label)
+        # Only the last rank taken comes back, so no task sends texts that are not used.
+        lowest = mine.select("rank").distinct().orderBy("rank").limit(max_docs)
+        last, found = lowest.agg(F.max("rank"), F.count("rank")).first()
+        if share < 1 and found < max_docs:
+            return None
+        taken.append(mine.where(F.col("rank") <= F.lit(last)).select("text", "toxic", "rank").distinct())
+    return taken
+
+
 def learn_toxicity(labelled: DataFrame, max_docs: int = TRAINING_DOCS) -> ToxicityModel:
     """A model from ``labelled`` (``text``, ``toxic`` 0 or 1), at most ``max_docs`` of each label.
 
@@ -389,15 +408,16 @@ def learn_toxicity(labelled: DataFrame, max_docs: int = TRAINING_DOCS) -> Toxici
     only the model reaches the driver. Which documents are taken depends on a hash of their text alone. Rows
     without text or label are left out.
     """
-    short = F.length("text") <= TRAINING_CHARS
-    known = labelled.where(short & F.col("toxic").isin(0, 1)).select("text", F.col("toxic").cast("int").alias("toxic"))
-    ranked = staged(known.withColumn("rank", F.xxhash64("text")), "labelled-texts")
-    taken = []
-    for label in (0, 1):
-        mine = ranked.where(F.col("toxic") == label)
-        # Only the last rank taken comes back, so no task sends texts that are not used.
-        last = mine.select("rank").distinct().orderBy("rank").limit(max_docs).agg(F.max("rank")).first()[0]
-        taken.append(mine.where(F.col("rank") <= F.lit(last)).select("text", "toxic", "rank").distinct())
+    is_known = F.col("toxic").isin(0, 1)
+    ranked = labelled.where(is_known & (F.length("text") <= TRAINING_CHARS)).select(
+        "text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("text").alias("rank")
+    )
+    fewest = labelled.where(is_known).groupBy(F.col("toxic").cast("int")).count().agg(F.min("count")).first()[0]
+    # The lowest ranks are taken, and ranks are spread evenly. So a share of them will do, and other
+    # texts are dropped where they are read, before a join in ``labelled`` moves them.
+    share = SPARE * max_docs / fewest if fewest else 1.0
+    while (taken := _lowest_ranked(ranked, max_docs, share)) is None:
+        share *= 4
     sample = taken[0].unionByName(taken[1]).repartition(1).sortWithinPartitions("toxic", "rank", "text")
     learnt = sample.select("text", "toxic").mapInArrow(_train_batches, "model binary").first()
     return pickle.loads(learnt.model) if learnt else train_model([], np.zeros(0, dtype=bool))
